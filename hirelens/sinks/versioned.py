@@ -1,0 +1,48 @@
+"""Append-only versioned tables in a shared folder.
+
+A table is a folder of ``version=N`` partitions. Writers add the next version
+and never touch earlier ones, so readers always see complete versions and a
+failed write leaves nothing behind but Spark's hidden temporary files.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION = "version"
+
+
+def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """Every version of the table with a ``version`` column, or None if absent."""
+    full = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.IntegerType())])
+    try:
+        return spark.read.schema(full).parquet(root)
+    except AnalysisException:
+        return None
+
+
+def latest_version(spark: SparkSession, root: str, schema: T.StructType) -> int:
+    """Highest written version, 0 when the table does not exist yet."""
+    df = read_all(spark, root, schema)
+    if df is None:
+        return 0
+    value = df.select(F.max(VERSION)).first()[0]
+    return int(value or 0)
+
+
+def read_version(spark: SparkSession, root: str, schema: T.StructType, version: int) -> DataFrame:
+    """Rows of one version (partition pruning reads only that folder)."""
+    df = read_all(spark, root, schema)
+    if df is None or version == 0:
+        return spark.createDataFrame([], schema)
+    return df.where(F.col(VERSION) == version).drop(VERSION)
+
+
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as version ``version``; rewriting the same version replaces it."""
+    path = f"{root.rstrip('/')}/{VERSION}={version}"
+    df.write.mode("overwrite").parquet(path)
+    return path
