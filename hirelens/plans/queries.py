@@ -344,3 +344,53 @@ def approx_distinct_visitors_per_post(spark, base):
 
 def orphan_views(spark, base):
     return views.orphan_views(_t(spark, base, "page_views"), _t(spark, base, "post_pages"))
+
+
+# Duplicates and clusters -------------------------------------------------------
+
+def near_duplicate_descriptions(spark, base):
+    from hirelens.operators.similarity import near_duplicate_descriptions as near_dupes
+    return near_dupes(_adverts(spark, base))
+
+
+def posting_clusters(spark, base):
+    from hirelens.operators.clusters import posting_clusters as clusters
+    return clusters(_adverts(spark, base))
+
+
+# Streams ------------------------------------------------------------------------
+
+def _run_twice(start):
+    """Run a stream to the end of its input, then restart it from its checkpoint."""
+    for _ in range(2):
+        query = start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def stream_exposures(spark, base):
+    from hirelens.sources.tables import stream_table
+    from hirelens.streaming import exposures as ex
+    out = new_run_dir(spark, "exposure_stream")
+    _run_twice(lambda: ex.start_exposure_stream(stream_table(spark, base, "page_views"),
+                                                f"{out}/tables", f"{out}/checkpoint"))
+    return ex.read_exposures(spark, f"{out}/tables")
+
+
+def daily_exposures_stream(spark, base):
+    from hirelens.sources.tables import stream_table
+    from hirelens.streaming import exposures as ex
+    out = new_run_dir(spark, "exposure_stream")
+    _run_twice(lambda: ex.start_exposure_stream(stream_table(spark, base, "page_views"),
+                                                f"{out}/tables", f"{out}/checkpoint"))
+    return ex.read_daily_counts(spark, f"{out}/tables")
+
+
+def hourly_view_counts_stream(spark, base):
+    from hirelens.sources.tables import stream_table
+    from hirelens.streaming import counts
+    out = new_run_dir(spark, "hourly_counts")
+    _run_twice(lambda: counts.start_hourly_counts(stream_table(spark, base, "page_views"),
+                                                  f"{out}/tables", f"{out}/checkpoint"))
+    return counts.read_hourly_counts(spark, f"{out}/tables")

@@ -577,6 +577,73 @@ SELECT {_canonical('page_url')} AS page, count(*) AS views, count(DISTINCT visit
 FROM v WHERE {_canonical('page_url')} NOT IN (SELECT page FROM known)
 GROUP BY 1"""
 
+_ARRIVAL_CTE = f"""
+v AS (SELECT * FROM page_views QUALIFY row_number() OVER (PARTITION BY view_id) = 1),
+arrivals AS (
+  SELECT visitor_ip, arg_min(view_id, (epoch_us(received_at), view_id)) AS first_view_id
+  FROM v GROUP BY visitor_ip
+),
+exposed AS (
+  SELECT v.view_id, v.visitor_ip, v.ts,
+         1000000000 + {_hash('survey', 'v.view_id')} % 9000000000 AS survey_id,
+         {_arm('a.first_view_id')} AS treatment_group, v.referrer AS post_url,
+         v.page_url AS job_ad_url, v.view_id = a.first_view_id AS is_first
+  FROM v JOIN arrivals a ON a.visitor_ip = v.visitor_ip
+)"""
+
+STREAM_EXPOSURES = f"""
+WITH {_ARRIVAL_CTE}
+SELECT view_id, visitor_ip, ts, survey_id, treatment_group, post_url, job_ad_url FROM exposed"""
+
+DAILY_EXPOSURES_STREAM = f"""
+WITH {_ARRIVAL_CTE}
+SELECT {_utc_date('ts')} AS day, treatment_group, count(*) AS views,
+       count(*) FILTER (WHERE is_first) AS new_visitors
+FROM exposed GROUP BY 1, 2"""
+
+HOURLY_VIEW_COUNTS_STREAM = f"""
+SELECT time_bucket(INTERVAL '1 hour', ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       {_canonical('page_url')} AS page, count(DISTINCT view_id) AS views
+FROM page_views GROUP BY 1, 2"""
+
+NEAR_DUPLICATE_DESCRIPTIONS = f"""
+WITH {CURRENT_POSTINGS_CTE},
+w AS (SELECT id, list_filter(regexp_split_to_array(lower(description), '{_WS}+'),
+                             lambda x: x <> '') AS w
+      FROM cur WHERE description IS NOT NULL),
+d AS (SELECT id, list_distinct(list_transform(range(1, len(w) - 1),
+                                              lambda i: w[i] || ' ' || w[i + 1] || ' ' || w[i + 2])) AS sh
+      FROM w WHERE len(w) >= 3),
+p AS (SELECT a.id AS id_a, b.id AS id_b, len(list_intersect(a.sh, b.sh)) AS inter,
+             len(a.sh) + len(b.sh) AS total
+      FROM d a JOIN d b ON a.id < b.id)
+SELECT id_a, id_b, inter / (total - inter) AS similarity_est
+FROM p WHERE inter / (total - inter) >= 0.9"""
+
+POSTING_CLUSTERS = f"""
+WITH RECURSIVE {CURRENT_POSTINGS_CTE},
+keys AS (
+  SELECT id, 'u:' || job_url_direct AS k FROM cur
+  WHERE job_url_direct IS NOT NULL AND job_url_direct <> ''
+  UNION
+  SELECT id, 't:' || lower({_strip('title')}) || chr(0) || lower({_strip('company')}) || chr(0)
+         || lower({_strip('location')}) FROM cur
+  WHERE title IS NOT NULL AND company IS NOT NULL AND location IS NOT NULL
+),
+links AS (SELECT DISTINCT a.id AS a, b.id AS b FROM keys a JOIN keys b ON a.k = b.k),
+reach(id, lab) AS (
+  SELECT id, id FROM cur
+  UNION
+  SELECT l.b, r.lab FROM reach r JOIN links l ON l.a = r.id
+),
+labels AS (SELECT id, min(lab) AS cluster_id FROM reach GROUP BY id),
+stats AS (
+  SELECT l.cluster_id, count(*) AS cluster_size, list_sort(list(DISTINCT c.site)) AS sites
+  FROM labels l JOIN cur c ON c.id = l.id GROUP BY l.cluster_id
+)
+SELECT l.id, l.cluster_id, s.cluster_size, s.sites
+FROM labels l JOIN stats s ON s.cluster_id = l.cluster_id"""
+
 BY_QUERY = {
     "upsert_postings": UPSERT_POSTINGS,
     "upsert_page_snapshots": UPSERT_PAGE_SNAPSHOTS,
@@ -626,4 +693,9 @@ BY_QUERY = {
     "views_by_post_and_arm": VIEWS_BY_POST_AND_ARM,
     "referrer_board_breakdown": REFERRER_BOARD_BREAKDOWN,
     "orphan_views": ORPHAN_VIEWS,
+    "stream_exposures": STREAM_EXPOSURES,
+    "daily_exposures_stream": DAILY_EXPOSURES_STREAM,
+    "hourly_view_counts_stream": HOURLY_VIEW_COUNTS_STREAM,
+    "near_duplicate_descriptions": NEAR_DUPLICATE_DESCRIPTIONS,
+    "posting_clusters": POSTING_CLUSTERS,
 }

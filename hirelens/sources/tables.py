@@ -18,3 +18,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     selects or filters afterwards.
     """
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` under ``base_dir`` as a stream with its declared schema.
+
+    The file source watches a path pattern; the pattern ``<name>.parque[t]``
+    matches the table whether it lands as one Parquet file or as a folder of
+    files that grows over time.
+    """
+    reader = spark.readStream.schema(TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
