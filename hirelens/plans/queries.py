@@ -394,3 +394,8 @@ def hourly_view_counts_stream(spark, base):
     _run_twice(lambda: counts.start_hourly_counts(stream_table(spark, base, "page_views"),
                                                   f"{out}/tables", f"{out}/checkpoint"))
     return counts.read_hourly_counts(spark, f"{out}/tables")
+
+
+def soft_404_classifier(spark, base):
+    from hirelens.operators.classifier import soft_404_classifier as classify
+    return classify(_snapshots(spark, base), _t(spark, base, "model_calls"))
