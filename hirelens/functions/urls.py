@@ -14,19 +14,21 @@ def url_host(url: Column) -> Column:
     return F.when(url.contains("://"), F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1)))
 
 
+# Scheme (optional), host and path of the part of a URL before '?' or '#'.
+_URL_PARTS = r"^([^?#]*?://)?([^/?#]*)([^?#]*)"
+
+
 def canonical_page(url: Column) -> Column:
     """Canonical key of a viewed page.
 
     The URL is cut before its first '?' or '#', the host is lower-cased with
     one leading 'www.' removed, and '/' is appended unless it already ends in
-    '/'. Scheme and path keep their case.
+    '/'. Scheme and path keep their case; text without a scheme is only cut
+    and given its trailing '/'.
     """
-    base = F.regexp_extract(url, r"^[^?#]*", 0)
-    scheme = F.regexp_extract(base, r"^(.*?://)", 1)
-    rest = F.substring(base, F.length(scheme) + 1, 1 << 30)
-    host = F.lower(F.regexp_extract(rest, r"^([^/]*)", 1))
-    host = F.regexp_replace(host, r"^www\.", "")
-    path = F.regexp_extract(rest, r"^[^/]*(.*)$", 1)
-    joined = F.when(F.length(scheme) > 0, F.concat(scheme, host, path)).otherwise(base)
-    return F.when(url.isNull(), F.lit(None)).when(joined.endswith("/"), joined) \
-        .otherwise(F.concat(joined, F.lit("/")))
+    scheme = F.regexp_extract(url, _URL_PARTS, 1)
+    host = F.regexp_extract(url, _URL_PARTS, 2)
+    path = F.regexp_extract(url, _URL_PARTS, 3)
+    joined = F.when(scheme != "", F.concat(scheme, F.regexp_replace(F.lower(host), r"^www\.", ""), path)) \
+        .otherwise(F.concat(host, path))
+    return F.regexp_replace(joined, r"(?<!/)\z", "/")

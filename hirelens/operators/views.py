@@ -68,9 +68,9 @@ def approx_distinct_visitors_per_post(views: DataFrame, rsd: float = VISITOR_RSD
     The estimate keeps a fixed-size sketch per page, so it costs the same for a
     page with millions of visitors as for one with ten.
     """
-    return (views.withColumn("page", canonical_page(F.col("page_url")))
+    return (dedupe_views(views).select(canonical_page(F.col("page_url")).alias("page"), "visitor_ip")
             .groupBy("page")
-            .agg(F.count_distinct("view_id").alias("views"),
+            .agg(F.count("*").alias("views"),
                  F.approx_count_distinct("visitor_ip", rsd).alias("visitors_est")))
 
 

@@ -149,3 +149,17 @@ def test_native_jobs_stay_in_the_jvm(spark, sf_small):
     for df in plans:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert not re.search("EvalPython|PythonUDF|MapInPandas", plan)
+
+
+def test_visitor_estimates_within_five_percent(spark, data_root):
+    from hirelens.functions.urls import canonical_page
+    from hirelens.operators.views import approx_distinct_visitors_per_post
+    for folder in ("sf0.01", "odd"):
+        views = read_table(spark, os.path.join(data_root, folder), "page_views")
+        exact = (views.withColumn("page", canonical_page(F.col("page_url"))).groupBy("page")
+                 .agg(F.count_distinct("view_id").alias("v"), F.count_distinct("visitor_ip").alias("n")))
+        est = approx_distinct_visitors_per_post(views)
+        joined = exact.join(est, "page", "full")
+        assert joined.where(F.col("views").isNull() | F.col("v").isNull()).count() == 0
+        assert joined.where(F.col("views") != F.col("v")).count() == 0
+        assert joined.where(F.abs(F.col("visitors_est") - F.col("n")) > 0.05 * F.col("n")).count() == 0
