@@ -56,11 +56,14 @@ def first_views(views: DataFrame, order: tuple[str, str] = ("ts", "view_id"),
 
 
 def sticky_arms(views: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each distinct view with its visitor's first view and that view's arm."""
-    v = dedupe_views(views)
-    first = first_views(v).withColumn(
+    """Each distinct view with its visitor's first view and that view's arm.
+
+    Repeated beacons cannot change a minimum, so first views are taken from the
+    raw rows and only the output side is deduplicated.
+    """
+    first = first_views(views).withColumn(
         "treatment_group", arm_of_draw(arm_draw(seed, F.col("first_view_id"))))
-    return v.join(first, "visitor_ip", "inner")
+    return dedupe_views(views).join(first, "visitor_ip", "inner")
 
 
 def _checked_broadcast(df: DataFrame, limit: int, what: str) -> DataFrame:
