@@ -145,12 +145,12 @@ def format_descriptions(df: DataFrame, text_col: str = "description_anon",
         closes = F.when((i == n - 1) | ~bullet_at(i + 1), F.lit("</ul>")).otherwise(F.lit(""))
         return (
             F.when(line.startswith("#"),
-                   F.concat(F.lit("<h3>"), F.regexp_replace(line, r"^[#\s]+", ""), F.lit("</h3>")))
+                   F.concat(F.lit("<h3>"), F.regexp_replace(line, r"^[# \t]+", ""), F.lit("</h3>")))
             .when(_is_bullet(line), F.concat(opens, F.lit("<li>"), item, F.lit("</li>"), closes))
             .otherwise(F.concat(F.lit("<p>"), line, F.lit("</p>")))
         )
 
-    location = F.regexp_replace(F.coalesce(F.col("location"), F.lit("")), ", US$", "")
+    location = F.regexp_replace(F.coalesce(F.col("location"), F.lit("")), r", US\z", "")
     header = F.concat(F.lit("<h2>"), html_escape(F.coalesce(F.col("title"), F.lit(""))), F.lit(" - "),
                       html_escape(location), F.lit("</h2>"))
     body = F.coalesce(F.array_join(F.transform(lines, element), ""), F.lit(""))

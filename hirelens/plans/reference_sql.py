@@ -644,6 +644,156 @@ stats AS (
 SELECT l.id, l.cluster_id, s.cluster_size, s.sites
 FROM labels l JOIN stats s ON s.cluster_id = l.cluster_id"""
 
+_MARK = "\ue000\ue001"
+
+
+def _esc(e: str) -> str:
+    return f"replace(replace(replace({e}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
+
+
+def _anon(desc: str, company: str) -> str:
+    quoted = f"'\\Q' || replace({company}, '\\E', '\\E\\\\E\\Q') || '\\E'"
+    marked = f"regexp_replace({desc}, '(?i)' || {quoted}, '{_MARK}', 'g')"
+    starts = f"regexp_replace({marked}, '(^|\\n|[.!?] +){_MARK}', '\\1The hiring company', 'g')"
+    return (f"CASE WHEN {company} IS NULL OR {company} = '' THEN {desc} "
+            f"ELSE replace({starts}, '{_MARK}', 'the hiring company') END")
+
+
+def _bullet(e: str) -> str:
+    return f"coalesce(starts_with({e}, '- ') OR starts_with({e}, '* '), false)"
+
+
+_ELEMENT = (
+    "CASE WHEN starts_with(lines[i], '#') THEN '<h3>' || regexp_replace(lines[i], '^[# \\t]+', '') || '</h3>' "
+    f"WHEN {_bullet('lines[i]')} THEN "
+    f"(CASE WHEN i = 1 OR NOT {_bullet('lines[i - 1]')} THEN '<ul>' ELSE '' END) || '<li>' || "
+    f"{_strip('substr(lines[i], 3)')} || '</li>' || "
+    f"(CASE WHEN i = len(lines) OR NOT {_bullet('lines[i + 1]')} THEN '</ul>' ELSE '' END) "
+    "ELSE '<p>' || lines[i] || '</p>' END")
+
+_BLOCK = ("""(SELECT '<div class="treatments">' || string_agg('<div id="' || """
+          f"""replace({_esc('element_id')}, '"', '&quot;') || '" class="' || """
+          """CASE WHEN boxed THEN 'treatment boxed' ELSE 'treatment' END || '" hidden>' || """
+          f"""{_esc("coalesce(text, '')")} || '</div>', '' ORDER BY treatment_group) || '</div>' """
+          "FROM treatments)")
+
+_ANCHOR = (r"(?s)^(.*?<h3>[^<]*?(?i:qualification|what you[''’]ll need"
+           r"|what you[''’]ll bring)[^<]*</h3>.*?</ul>)")
+
+
+def _opt(key: str, e: str) -> str:
+    return f"""CASE WHEN {e} IS NOT NULL THEN '"{key}":' || to_json({e}) END"""
+
+
+_JSON = (
+    """'{"@context":"https://schema.org/","@type":"JobPosting",' || concat_ws(',', """
+    f"""{_opt('title', 'title')}, '"description":' || to_json(description_clean), """
+    """'"identifier":{"@type":"PropertyValue","name":"Example Job Board","value":' || to_json(id) || '}', """
+    """'"datePosted":"2026-02-16"', '"validThrough":"2026-04-17"', '"employmentType":"FULL_TIME"', """
+    """'"hiringOrganization":{' || concat_ws(',', '"@type":"Organization"', """
+    f"""{_opt('name', 'company')}) || '}}', """
+    """'"jobLocation":{"@type":"Place","address":{' || concat_ws(',', '"@type":"PostalAddress"', """
+    f"""'"addressCountry":"US"', {_opt('addressLocality', 'city')}, {_opt('addressRegion', 'region')})"""
+    """ || '}}') || '}'""")
+
+
+def _enriched(src: str) -> str:
+    """CTEs adding every enrichment column to relation ``src``; the last one is ``enr``."""
+    clean = _strip(
+        "regexp_replace(regexp_replace(regexp_replace(regexp_replace(coalesce(description, ''), "
+        "'-{3,}', ' ', 'g'), '[\\r\\n\\t]+', ' ', 'g'), "
+        "'[^\\p{L}\\p{N}_\\t-\\r\\x{1c}-\\x{1f}\\x{85}\\p{Z}.,;:()\\-&/]', '', 'g'), "
+        f"'{_WS}+', ' ', 'g')")
+    return f"""
+enr1 AS (
+  SELECT {src}.*, {clean} AS description_clean,
+         CASE WHEN len({_PARTS}) >= 2 THEN {_PARTS}[1] END AS city,
+         CASE WHEN len({_PARTS}) >= 2 THEN {_PARTS}[2] END AS region,
+         {_anon('description', 'company')} AS description_anon
+  FROM {src}
+),
+enr2 AS (
+  SELECT *, list_filter(list_transform(regexp_split_to_array({_esc('description_anon')}, '\\r\\n|\\r|\\n'),
+                                       lambda l: {_strip('l')}), lambda l: l <> '') AS lines
+  FROM enr1
+),
+enr3 AS (
+  SELECT *, '<h2>' || {_esc("coalesce(title, '')")} || ' - '
+            || {_esc("regexp_replace(coalesce(location, ''), ', US\\z', '')")} || '</h2>'
+            || coalesce(array_to_string(list_transform(range(1, len(lines) + 1), lambda i: {_ELEMENT}), ''), '')
+            AS formatted
+  FROM enr2
+),
+enr4 AS (SELECT *, regexp_extract(formatted, '{_ANCHOR}', 1) AS prefix, {_BLOCK} AS block FROM enr3),
+enr AS (
+  SELECT *, prefix <> '' AS anchor_found,
+         CASE WHEN prefix <> '' THEN prefix || block || substr(formatted, length(prefix) + 1)
+              ELSE formatted || block END AS job_html,
+         '<script type="application/ld+json">' || replace({_JSON}, '</', '<\\/') || '</script>'
+           AS jsonld_script,
+         coalesce(title, '') || ' - ' || coalesce(location, '') AS draft_title
+  FROM enr4
+)"""
+
+
+ANONYMIZE_EMPLOYER = f"""
+WITH {CURRENT_POSTINGS_CTE}
+SELECT id, {_anon('description', 'company')} AS description_anon FROM cur"""
+
+_QUAL_ENRICHED = f"{CURRENT_POSTINGS_CTE}, {SNAPSHOTS_CTE}, {FLAGS_CTE}, {QUALIFIED_CTE}, {_enriched('qual')}"
+
+FORMAT_DESCRIPTIONS = f"""
+WITH {_QUAL_ENRICHED}
+SELECT id, formatted AS job_html FROM enr"""
+
+INSERT_TREATMENTS = f"""
+WITH {_QUAL_ENRICHED}
+SELECT id, job_html, anchor_found FROM enr"""
+
+BUILD_JOB_JSONLD = f"""
+WITH {_QUAL_ENRICHED}
+SELECT id, jsonld_script FROM enr"""
+
+_DRAFT_CONTENT = "'<!-- wp:html -->' || jsonld_script || '<!-- /wp:html -->' || job_html"
+
+BUILD_DRAFTS = f"""
+WITH {_QUAL_ENRICHED}
+SELECT id, draft_title AS title, {_DRAFT_CONTENT} AS content, 'draft' AS status,
+       job_url_direct AS footnote,
+       '{{"title":' || to_json(draft_title) || ',"content":' || to_json({_DRAFT_CONTENT})
+         || ',"status":"draft","meta":{{' || coalesce('"footnotes":' || to_json(job_url_direct), '')
+         || '}}}}' AS payload
+FROM enr"""
+
+_INGEST_CTE = f"""
+{CURRENT_POSTINGS_CTE}, {_MATCHES_CTE}, {_CAPPED_CTE}, {_SNAP_AS_OF_CTE},
+kept AS (SELECT * FROM capped QUALIFY search_id = min(search_id) OVER (PARTITION BY id)),
+screened AS (
+  SELECT k.search_id, c.*, s.html AS original_html,
+         '2-16-2026_' || replace(lower(p.occupation), ' ', '_') || '_'
+           || replace(lower(p.location), ' ', '_') || '_jobs.csv' AS export_name
+  FROM kept k JOIN cur c ON c.id = k.id JOIN snap_run s ON s.url = c.job_url_direct
+  JOIN planned p ON p.search_id = k.search_id
+  WHERE s.status_code < 400 AND s.html IS NOT NULL
+    AND {_first_keyword(_visible_text('s.html'))} IS NOT NULL
+),
+{_enriched('screened')}"""
+
+INGEST_ADVERTS_TO_DRAFTS = f"""
+WITH {_INGEST_CTE}
+SELECT search_id, id, draft_title AS title, {_DRAFT_CONTENT} AS content, 'draft' AS status,
+       job_url_direct AS footnote, export_name
+FROM enr
+WHERE id NOT IN (SELECT posting_id FROM draft_receipts WHERE http_status = 201)"""
+
+EXPORT_SEARCH_RESULTS = f"""
+WITH {_INGEST_CTE}
+SELECT export_name, id, site, nullif(title, '') AS title, nullif(company, '') AS company,
+       nullif(location, '') AS location, nullif(job_url_direct, '') AS job_url_direct,
+       nullif(description, '') AS description, 1 AS qualifications,
+       nullif(original_html, '') AS original_html, job_html, jsonld_script
+FROM enr"""
+
 BY_QUERY = {
     "upsert_postings": UPSERT_POSTINGS,
     "upsert_page_snapshots": UPSERT_PAGE_SNAPSHOTS,
@@ -698,4 +848,11 @@ BY_QUERY = {
     "hourly_view_counts_stream": HOURLY_VIEW_COUNTS_STREAM,
     "near_duplicate_descriptions": NEAR_DUPLICATE_DESCRIPTIONS,
     "posting_clusters": POSTING_CLUSTERS,
+    "anonymize_employer": ANONYMIZE_EMPLOYER,
+    "format_descriptions": FORMAT_DESCRIPTIONS,
+    "insert_treatments": INSERT_TREATMENTS,
+    "build_job_jsonld": BUILD_JOB_JSONLD,
+    "build_drafts": BUILD_DRAFTS,
+    "ingest_adverts_to_drafts": INGEST_ADVERTS_TO_DRAFTS,
+    "export_search_results": EXPORT_SEARCH_RESULTS,
 }
