@@ -18,6 +18,7 @@ repeats views.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,10 +35,8 @@ EXPOSURE_COLUMNS = ["view_id", "visitor_ip", "ts", "survey_id", "treatment_group
 def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     try:
         return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
-    except Exception as err:  # the table does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    except AnalysisException:
+        return None
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:

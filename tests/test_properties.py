@@ -163,3 +163,37 @@ def test_visitor_estimates_within_five_percent(spark, data_root):
         assert joined.where(F.col("views").isNull() | F.col("v").isNull()).count() == 0
         assert joined.where(F.col("views") != F.col("v")).count() == 0
         assert joined.where(F.abs(F.col("visitors_est") - F.col("n")) > 0.05 * F.col("n")).count() == 0
+
+
+def _rank_ok(values, got, q):
+    """``got`` is a value whose rank among ``values`` is within 1% of the target rank."""
+    values = sorted(values)
+    n = len(values)
+    target = q * n
+    lo = sum(1 for v in values if v < got)
+    hi = sum(1 for v in values if v <= got)
+    return got in values and lo - 0.01 * n <= target <= hi + 0.01 * n + 1
+
+
+def test_percentiles_within_one_percent_rank(spark, data_root):
+    from hirelens.functions.urls import url_host
+    from hirelens.operators.reports import model_call_stats, page_size_percentiles
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_root, folder)
+        snaps = current_snapshots(read_table(spark, base, "page_fetches"))
+        lengths = {}
+        for r in snaps.where("html is not null").select(url_host(F.col("url")).alias("h"),
+                                                          F.length("html").alias("n")).collect():
+            lengths.setdefault(r.h, []).append(r.n)
+        for r in page_size_percentiles(snaps).collect():
+            vals = lengths[r.host]
+            assert r.pages == len(vals) and r.max_chars == max(vals)
+            assert _rank_ok(vals, r.p50_chars, 0.5) and _rank_ok(vals, r.p95_chars, 0.95)
+        calls = read_table(spark, base, "model_calls")
+        lat = {}
+        for r in calls.where("latency_ms is not null").collect():
+            lat.setdefault((r.task, r.model), []).append(r.latency_ms)
+        for r in model_call_stats(calls).collect():
+            vals = lat.get((r.task, r.model))
+            if vals:
+                assert _rank_ok(vals, r.p50_ms, 0.5) and _rank_ok(vals, r.p95_ms, 0.95)
