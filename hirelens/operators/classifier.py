@@ -20,6 +20,7 @@ from hirelens.functions.text import visible_text
 from hirelens.operators.audit import INVALID_THRESHOLD, latest_scores
 
 FEATURES = 1 << 18
+MAX_ITER = 20
 
 
 def page_texts(snapshots: DataFrame) -> DataFrame:
@@ -37,13 +38,13 @@ def labelled_pages(snapshots: DataFrame, calls: DataFrame,
 
 
 def train_soft_404_classifier(labelled: DataFrame, features: int = FEATURES,
-                              reg: float = 0.01) -> PipelineModel:
+                              reg: float = 0.01, max_iter: int = MAX_ITER) -> PipelineModel:
     """Fit tokenizer, hashed TF-IDF and logistic regression on ``text, label``."""
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^\\p{L}\\p{N}']+"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter),
     ])
     return pipeline.fit(labelled)
 

@@ -272,7 +272,7 @@ listed AS (
          json_extract_string(e, '$.link') AS link,
          json_extract_string(e, '$.title.rendered') AS title,
          json_extract_string(e, '$.meta.footnotes') AS footnote,
-         try_strptime(json_extract_string(e, '$.date'), '%Y-%m-%dT%H:%M:%S') AS posted_at
+         timezone('UTC', try_strptime(json_extract_string(e, '$.date'), '%Y-%m-%dT%H:%M:%S')) AS posted_at
   FROM (SELECT *, unnest(json_extract(body, '$[*]')) AS e FROM usable)
 ),
 site_posts AS (

@@ -37,7 +37,8 @@ def listing_quarantine(pages: DataFrame) -> DataFrame:
 def listed_posts(pages: DataFrame) -> DataFrame:
     """Every post object of every usable listing response, one row per element.
 
-    Adds ``listed_on`` (UTC date of the request) to the request columns.
+    Adds ``listed_on`` (UTC date of the request) to the request columns. The
+    post's ``date`` is local text without an offset and is read as UTC.
     """
     usable = pages.where(listing_reason(F.col("http_status"), F.col("body")).isNull())
     elements = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
@@ -52,7 +53,8 @@ def listed_posts(pages: DataFrame) -> DataFrame:
         F.try_variant_get(e, "$.link", "string").alias("link"),
         F.try_variant_get(e, "$.title.rendered", "string").alias("title"),
         F.try_variant_get(e, "$.meta.footnotes", "string").alias("footnote"),
-        F.try_to_timestamp(F.try_variant_get(e, "$.date", "string")).alias("posted_at"))
+        F.try_to_timestamp(F.concat(F.try_variant_get(e, "$.date", "string"), F.lit("+00:00")),
+                           F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).alias("posted_at"))
         .where(F.col("post_id").isNotNull()))
 
 
