@@ -4,7 +4,8 @@ Pages with a usable model score are labelled (score above 0.5 means soft
 404); their visible text is tokenised, hashed into term frequencies, weighted
 by IDF and fed to a logistic regression. The fitted pipeline then scores pages
 that have HTML but no usable model score, so the audit can judge them without
-another model call. Everything runs in Spark ML, distributed over the pages.
+another model call. Everything runs in Spark ML, distributed over the pages;
+page texts are computed once and checkpointed for training and prediction.
 """
 
 from __future__ import annotations
@@ -30,10 +31,11 @@ def page_texts(snapshots: DataFrame) -> DataFrame:
 
 
 def labelled_pages(snapshots: DataFrame, calls: DataFrame,
-                   threshold: float = INVALID_THRESHOLD) -> DataFrame:
+                   threshold: float = INVALID_THRESHOLD, texts: DataFrame | None = None) -> DataFrame:
     """Pages with a usable model score: ``url, text, label`` (1.0 = soft 404)."""
     scores = latest_scores(calls).where(F.col("prob_soft_404").isNotNull())
-    return (page_texts(snapshots).join(scores, "url")
+    texts = page_texts(snapshots) if texts is None else texts
+    return (texts.join(scores, "url")
             .select("url", "text", (F.col("prob_soft_404") > threshold).cast("double").alias("label")))
 
 
@@ -59,7 +61,8 @@ def predict_soft_404(model: PipelineModel, pages: DataFrame) -> DataFrame:
 
 def soft_404_classifier(snapshots: DataFrame, calls: DataFrame) -> DataFrame:
     """Predictions for readable pages that lack a usable model score."""
-    labelled = labelled_pages(snapshots, calls).cache()
+    texts = page_texts(snapshots).checkpoint()
+    labelled = labelled_pages(snapshots, calls, texts=texts).checkpoint()
     model = train_soft_404_classifier(labelled)
-    unscored = page_texts(snapshots).join(labelled.select("url"), "url", "left_anti")
+    unscored = texts.join(labelled.select("url"), "url", "left_anti")
     return predict_soft_404(model, unscored)

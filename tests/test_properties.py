@@ -197,3 +197,21 @@ def test_percentiles_within_one_percent_rank(spark, data_root):
             vals = lat.get((r.task, r.model))
             if vals:
                 assert _rank_ok(vals, r.p50_ms, 0.5) and _rank_ok(vals, r.p95_ms, 0.95)
+
+
+def test_search_trigram_path_equals_broadcast_path(spark, data_root):
+    from datetime import datetime, timezone
+    from hirelens.operators.search import plan_searches, search_postings
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_root, folder)
+        adverts = current_postings(read_table(spark, base, "job_postings"))
+        planned = plan_searches(read_table(spark, base, "job_searches"),
+                                datetime(2026, 2, 16, 10, 30, tzinfo=timezone.utc))
+        extra = spark.createDataFrame(
+            [(900, "", "", "", date(2020, 1, 1)), (901, "nu", "a", "", date(2020, 1, 1))],
+            "search_id long, occupation string, location string, earliest_date_text string, "
+            "earliest_date date")
+        planned = planned.select("search_id", "occupation", "location", "earliest_date_text",
+                                 "earliest_date").unionByName(extra)
+        assert _sorted(search_postings(adverts, planned, broadcast_limit=0)) == \
+            _sorted(search_postings(adverts, planned))
