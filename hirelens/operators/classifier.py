@@ -3,7 +3,7 @@
 Pages with a usable model score are labelled (score above 0.5 means soft
 404); their visible text is tokenised, hashed into term frequencies, weighted
 by IDF and fed to a logistic regression. The fitted pipeline then scores pages
-that have HTML but no usable model score, so the audit can judge them without
+that have HTML but no usable model score, so the audit can decide on them without
 another model call. Everything runs in Spark ML, distributed over the pages;
 page texts are computed once and checkpointed for training and prediction.
 """

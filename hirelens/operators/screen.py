@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.text import visible_text
 
-# Screening phrases, in the order the first match is reported. The list as it
-# is maintained upstream repeats "what you'll bring"; a repeat never matters.
+# Screening phrases, in the order the first match is reported.
 KEYWORDS = [
     "what you'll need",
     "qualifications",
