@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.session import shared_root, ship_package
+
 from hirelens.functions.text import visible_text
 from hirelens.operators.audit import INVALID_THRESHOLD, latest_scores
 
@@ -61,6 +63,8 @@ def predict_soft_404(model: PipelineModel, pages: DataFrame) -> DataFrame:
 
 def soft_404_classifier(snapshots: DataFrame, calls: DataFrame) -> DataFrame:
     """Predictions for readable pages that lack a usable model score."""
+    ship_package(snapshots.sparkSession)
+    shared_root(snapshots.sparkSession)
     texts = page_texts(snapshots).checkpoint()
     labelled = labelled_pages(snapshots, calls, texts=texts).checkpoint()
     model = train_soft_404_classifier(labelled)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.session import shared_root, ship_package
+
 from hirelens.functions.text import strip_ws
 
 MAX_ROUNDS = 100
@@ -36,6 +38,8 @@ def advert_keys(adverts: DataFrame) -> DataFrame:
 
 def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Smallest node id of each node's component in the bipartite node-key graph."""
+    ship_package(nodes.sparkSession)
+    shared_root(nodes.sparkSession)
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
     edges = edges.checkpoint()
     for _ in range(max_rounds):

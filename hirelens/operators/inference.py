@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelens.session import ship_package
 from hirelens.operators.audit import score_of
 from hirelens.operators.enrich import DEFAULT_REPLACEMENT
 from hirelens.sources.fetch import stable_id
@@ -77,6 +78,7 @@ def _call_partitions(make_client: ClientFactory, task: str, model: str, retries:
 def call_model(prompts: DataFrame, make_client: ClientFactory, task: str, model: str,
                retries: int = 2, backoff: float = 1.0, partitions: int | None = None) -> DataFrame:
     """Send ``subject, system, user`` prompts; rows shaped like the model-call log."""
+    ship_package(prompts.sparkSession)
     if partitions:
         prompts = prompts.repartition(partitions, "subject")
     return prompts.mapInPandas(_call_partitions(make_client, task, model, retries, backoff),

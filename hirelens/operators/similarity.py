@@ -18,6 +18,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from hirelens.session import shared_root, ship_package
 from pyspark.sql import types as T
 
 from hirelens.functions.text import WHITESPACE_CLASS
@@ -108,6 +110,8 @@ def jaccard(a: Column, b: Column) -> Column:
 def near_duplicate_descriptions(adverts: DataFrame, threshold: float = THRESHOLD,
                                 bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Pairs ``id_a < id_b`` whose description shingle sets have Jaccard >= ``threshold``."""
+    ship_package(adverts.sparkSession)
+    shared_root(adverts.sparkSession)
     docs = (adverts.select("id", words(F.col("description")).alias("_w"))
             .select("id", shingles(F.col("_w")).alias("sh"))
             .where(F.col("sh").isNotNull())

@@ -66,13 +66,20 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written tables, from ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for written tables and checkpoints.
+
+    ``spark.checkpoint.dir`` when the session names one; otherwise a
+    ``_hirelens`` folder in the session's warehouse directory, which a cluster
+    keeps on shared storage. The SparkContext's checkpoint directory is set to
+    it when unset, so ``DataFrame.checkpoint()`` works.
+    """
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_hirelens"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

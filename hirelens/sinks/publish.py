@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.session import ship_package
 from hirelens.schemas import DRAFT_RECEIPTS, STATUS_UPDATES
 from hirelens.sources.fetch import stable_id
 
@@ -62,6 +63,7 @@ def _publish_partitions(make_site: SiteFactory):
 def publish_drafts(drafts: DataFrame, receipts: DataFrame, make_site: SiteFactory,
                    partitions: int | None = None) -> DataFrame:
     """Create one draft per advert not yet created (no 201 receipt); return receipts."""
+    ship_package(drafts.sparkSession)
     done = receipts.where(F.col("http_status") == 201).select(F.col("posting_id").alias("id"))
     todo = drafts.dropDuplicates(["id"]).join(done, "id", "left_anti").select("id", "payload")
     if partitions:
@@ -98,5 +100,6 @@ def retire_posts(post_ids: DataFrame, make_site: SiteFactory, pause: float = 0.2
 
     The request rate is at most ``partitions / pause`` per second.
     """
+    ship_package(post_ids.sparkSession)
     todo = post_ids.select("post_id").distinct().repartition(partitions, "post_id")
     return todo.mapInPandas(_retire_partitions(make_site, pause), STATUS_UPDATES)

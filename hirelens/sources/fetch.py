@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.session import ship_package
 from hirelens.functions.urls import url_host
 from hirelens.schemas import PAGE_FETCHES
 
@@ -64,6 +65,7 @@ def fetch_pages(df: DataFrame, make_transport: TransportFactory, url_col: str =
                 timeout: float = 10.0, partitions: int | None = None, slots_per_host: int = 1,
                 pause: float = 0.0) -> DataFrame:
     """GET every distinct non-null URL of ``url_col``; rows shaped like the fetch log."""
+    ship_package(df.sparkSession)
     urls = (df.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
             .withColumn("_host", F.coalesce(url_host(F.col("url")), F.lit("")))
             .withColumn("_slot", F.pmod(F.xxhash64("url"), F.lit(slots_per_host))))
