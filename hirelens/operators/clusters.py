@@ -3,8 +3,9 @@
 Adverts link through shared keys: the exact employer URL, or the normalised
 (title, company, location). Clusters are connected components of the
 advert-key graph, found by min-label propagation: each key takes the smallest
-label of its adverts, each advert the smallest label of its keys, until no
-label changes. Both steps are aggregates, so a key shared by a third of all
+label of its adverts, each advert the smallest label of its keys and then the
+label of its label (pointer jumping, so long chains need about log-many rounds),
+until no label changes. Both steps are aggregates, so a key shared by a third of all
 adverts is combined map-side, and lineage is cut with ``checkpoint()`` after
 every round.
 """
@@ -45,8 +46,11 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
     for _ in range(max_rounds):
         key_min = (edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl")))
         node_min = (edges.join(key_min, "key").groupBy("id").agg(F.min("kl").alias("nl")))
-        updated = (labels.join(node_min, "id", "left")
-                   .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        stepped = (labels.join(node_min, "id", "left")
+                   .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
+        jump = stepped.select(F.col("id").alias("label"), F.col("label").alias("jl"))
+        updated = (stepped.join(jump, "label", "left")
+                   .select("id", F.least("label", F.coalesce("jl", "label")).alias("label"))
                    .checkpoint())
         changed = updated.join(labels.withColumnRenamed("label", "old"), "id") \
             .where(F.col("label") != F.col("old")).limit(1).count()

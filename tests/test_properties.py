@@ -215,3 +215,12 @@ def test_search_trigram_path_equals_broadcast_path(spark, data_root):
                                  "earliest_date").unionByName(extra)
         assert _sorted(search_postings(adverts, planned, broadcast_limit=0)) == \
             _sorted(search_postings(adverts, planned))
+
+
+def test_clusters_follow_a_long_chain(spark):
+    n = 64
+    rows = [(f"{i:03d}", "indeed", f"u{i // 2}", f"T{(i + 1) // 2}", "C", "L") for i in range(n)]
+    df = spark.createDataFrame(rows, "id string, site string, job_url_direct string, title string, "
+                                     "company string, location string")
+    got = {(r.cluster_id, r.cluster_size) for r in posting_clusters(df).collect()}
+    assert got == {("000", n)}
