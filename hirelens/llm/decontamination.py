@@ -52,13 +52,15 @@ def templates(texts) -> Template:
         starts, ends = word_spans(codes, _BREAK)
         if not len(starts):
             continue
-        own = span_hashes(np.frombuffer(piece.lower(), np.uint8), starts, ends)
+        latin = np.concatenate([[False], codes[:-1] == 0xC3]) & (codes >= 0x80) & (codes <= 0x9E)
+        own = span_hashes(np.frombuffer(piece.lower(), np.uint8) + latin.astype(np.uint8) * np.uint8(0x20), starts, ends)
         digits, stops = (np.concatenate([[0], np.cumsum(t[codes])]) for t in (_DIGIT, _STOP))
         number = digits[ends] > digits[starts]
         opens = np.ones(len(starts), bool)
         opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
-        second = codes[np.minimum(starts + 1, len(codes) - 1)]
-        upper = _UPPER[codes[starts]] | ((codes[starts] == 0xC3) & (second >= 0x80) & (second <= 0x9E))
+        upper = (_UPPER[codes] | latin).astype(int)
+        big = np.add.reduceat(upper, starts)
+        upper = (upper[starts] + upper[np.minimum(starts + 1, len(codes) - 1)] > 0) & (big == 1) & (ends - starts > 2)
         after_number = np.concatenate([[False], number[:-1]])
         template = np.where(number, NUMBER, np.where(after_number & np.isin(own, unit_hashes), UNIT,
                                                      np.where(upper & ~opens, NAME, own)))
