@@ -26,14 +26,24 @@ from hirelens.llm.frames import id_and_text, with_workers
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A single space between two characters that are no white space.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+_ODD_SPACE = re.compile(r"[^\S \n]")
 
 
-def split_words(texts: list[str]) -> list[list[str]]:
-    """Each text's words in order; joined by nothing they give the text again."""
-    pieces = [t.split(" ") for t in texts]
-    wide = {w for w in set().union(*pieces) if not w or w[0].isspace() or w[-1].isspace()}
-    return [[p[0], *map(" ".__add__, p[1:])]
-            for t, own in zip(texts, pieces) for p in [own if wide.isdisjoint(own) else _CUT.split(t)]]
+def pieces(text: str) -> list[str]:
+    """The text cut at single spaces; joined by spaces the pieces give the text again."""
+    wide = ("  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " "
+            or _ODD_SPACE.search(text))
+    return _CUT.split(text) if wide else text.split(" ")
+
+
+def vocabulary(texts) -> set[str]:
+    """The distinct words of the texts: first pieces, and other pieces with the space before them."""
+    first, after = set(), set()
+    for text in texts:
+        head, *rest = pieces(text)
+        first.add(head)
+        after.update(rest)
+    return first | {" " + word for word in after}
 
 
 def read_ranks(path: str) -> tuple[bytes, ...]:
@@ -84,7 +94,7 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
 
     def words_of(frames):
         for number, frame in _numbered(frames):
-            own = _by_part(set().union(*split_words(frame["text"].tolist())), parts)
+            own = _by_part(vocabulary(frame["text"]), parts)
             yield pd.DataFrame({"part": range(parts), "frame": number, "words": own})
 
     def encode_part(frame: pd.DataFrame) -> pd.DataFrame:
@@ -104,11 +114,10 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
             yield pd.DataFrame({"frame": [number], "rows": [sink.getvalue().to_pybytes()]})
 
     def assemble(rows: pd.DataFrame, coded: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out = [pd.DataFrame({"doc_id": [], "n_tokens": [], "token_ids": []})]
         for packed_rows in rows["rows"]:
             frame = pa.ipc.open_stream(packed_rows).read_pandas()
-            words = split_words(frame["text"].tolist())
-            own, known = _by_part(set().union(*words), parts), {}
+            own, known = _by_part(vocabulary(frame["text"]), parts), {}
             for part, stamp, sizes, ids in zip(coded["part"], coded["stamp"], coded["sizes"], coded["ids"]):
                 if stamp == _stamp(own[part]):
                     data, ends = np.asarray(ids, "<u4").tobytes(), (np.cumsum(sizes, dtype=np.int64) * 4).tolist()
@@ -116,10 +125,14 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
                     own[part] = []
             for word in (w for left in own for w in left):
                 known[word] = np.asarray(_encoder(table.value)(word), "<u4").tobytes()
-            ids = [b"".join(map(known.__getitem__, w)) for w in words]
-            out.append(pd.DataFrame({"doc_id": frame["doc_id"], "n_tokens": [len(i) // 4 for i in ids],
-                                     "token_ids": ids}))
-        return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "n_tokens": [], "token_ids": []})
+            after = {word[1:]: ids for word, ids in known.items() if word[:1] == " "}
+            coded_texts = []
+            for text in frame["text"]:
+                head, *rest = pieces(text)
+                coded_texts.append(known[head] + b"".join(map(after.__getitem__, rest)))
+            out.append(pd.DataFrame({"doc_id": frame["doc_id"], "n_tokens": [len(i) // 4 for i in coded_texts],
+                                     "token_ids": coded_texts}))
+        return pd.concat(out[1:] or out)
 
     coded = (texts.mapInPandas(words_of, "part int, frame long, words array<string>")
              .groupBy("part").applyInPandas(

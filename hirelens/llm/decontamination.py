@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.frames import id_and_text, with_workers
+from hirelens.llm.frames import id_and_text, slices, with_workers
 from hirelens.llm.word_hashes import WHITE, buffer, hash_words, pieces, sequences, span_hashes, word_spans
 
 #: Units of measure that count as such after a number.
@@ -156,7 +156,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
         def search(frames, table=table):
             ids, words = table.value
             known = Windows(window, ids, templates(words))
-            for frame in frames:
+            for frame in slices(frames):
                 own, rows = templates(frame["text"]), []
                 for (k, item), cover in known.matches(own).items():
                     covered, changed = known.judge(own, item, cover)

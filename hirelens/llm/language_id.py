@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.frames import id_and_text, with_workers
+from hirelens.llm.frames import id_and_text, slices, with_workers
 from hirelens.llm.word_hashes import buffer, pieces, word_spans
 
 BINS = 1 << 15
@@ -103,7 +103,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     """
     def count(frames):
         total: dict[str, np.ndarray] = {}
-        for frame in frames:
+        for frame in slices(frames, 16_000_000):
             for lang, part in frame.groupby("lang"):
                 sums = total.setdefault(lang, np.zeros(BINS + SCRIPTS, np.int64))
                 for _, piece in pieces(buffer(part["text"])[0].lower()):
@@ -143,7 +143,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def label(frames):
         own = shared.value
-        for frame in frames:
+        for frame in slices(frames, 16_000_000):
             if not own.languages:
                 yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": "und", "score": 0.0,
                                     "spans": [[] for _ in range(len(frame))]})

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.frames import id_and_text, stored, with_workers
+from hirelens.llm.frames import id_and_text, slices, stored, with_workers
 from hirelens.llm.word_hashes import hash_words, mix, sequences
 
 SEGMENT_BITS = 1 << 19
@@ -88,7 +88,7 @@ class LanguageModel:
 def _counted(docs: DataFrame, hashes) -> DataFrame:
     """Sum the counts of what ``hashes`` takes from each frame; repeats are added up before they move."""
     def count(frames):
-        for frame in frames:
+        for frame in slices(frames, 16_000_000):
             values, n = np.unique(hashes(*_tokens(frame["text"])), return_counts=True)
             yield pd.DataFrame({"token": values.view(np.int64), "n": n})
 
@@ -149,7 +149,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(frames):
         head, head_counts, counts, total, distinct, strength = shared.value
-        for frame in frames:
+        for frame in slices(frames):
             tokens, begins = _tokens(frame["text"])
             place = np.minimum(np.searchsorted(head, tokens), max(len(head) - 1, 0))
             known = head[place] == tokens if len(head) else np.zeros(len(tokens), bool)

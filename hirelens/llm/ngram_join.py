@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.frames import id_and_text, stored, with_workers
+from hirelens.llm.frames import bit_filter, has_bit, id_and_text, slices, stored, with_workers
 from hirelens.llm.word_hashes import hash_words, mix, sequences
 from hirelens.operators.clusters import connected_labels
 
@@ -55,24 +55,16 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     their component is null only if all its ids are. N-grams are compared by 64-bit hashes.
     """
     def summarise(frames):
-        for frame in frames:
+        for frame in slices(frames, 16_000_000):
             sets = shingle_sets(frame["text"], words)
-            sizes = np.array([len(s) for s in sets], np.int64)
-            least = -(-percent * sizes // 100)
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"], "n": sizes,
-                "s1": [int(_signed(s).sum()) for s in sets], "s2": [int(_signed(mix(s)).sum()) for s in sets],
-                "head": [_signed(s[:n - m + 1 + m // 13]) if n else [] for s, n, m in zip(sets, sizes, least)]})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n": [len(s) for s in sets],
+                                "s1": [int(_signed(s).sum()) for s in sets],
+                                "s2": [int(_signed(mix(s)).sum()) for s in sets]})
 
     texts = with_workers(id_and_text(docs))
-    rows = stored(texts.mapInPandas(summarise, "doc_id long, n long, s1 long, s2 long, head array<long>"),
-                  "shingle-heads")
+    rows = stored(texts.mapInPandas(summarise, "doc_id long, n long, s1 long, s2 long"), "shingle-counts")
     kinds = stored(rows.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("set_id")), "shingle-sets")
-    sets = stored(_candidates(rows, kinds, percent).join(texts, F.col("set_id") == F.col("doc_id"))
-                  .select("set_id", "text").dropDuplicates(["set_id"])
-                  .mapInPandas(lambda frames: (pd.DataFrame({
-                      "set_id": f["set_id"], "grams": [_signed(s) for s in shingle_sets(f["text"], words)]})
-                      for f in frames), "set_id long, grams array<long>"), "shingle-candidates")
+    sets = stored(_candidates(texts, kinds, words, percent).dropDuplicates(["set_id"]), "shingle-candidates")
     links = _links(sets, percent)
     labels = _labels(links)
     named = stored(kinds.join(labels, "set_id", "left")
@@ -82,33 +74,57 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def _candidates(rows: DataFrame, kinds: DataFrame, percent: int) -> DataFrame:
-    """The sets that hold enough n-grams in their first part, by hash, that others hold there too.
+def _candidates(texts: DataFrame, kinds: DataFrame, words: int, percent: int) -> DataFrame:
+    """The whole sets (``set_id``, ``grams``) that may be linked with another.
 
     With m = ceil(percent * n / 100), two linked sets share l n-grams among their first
-    n - m + l, for any l. A set lists n - m + 1 + m // 13 of them, and as a partner may be
-    as small as m, it needs 1 + ceil(percent * m / 100) // 13 that occur elsewhere.
+    n - m + l, for any l. A set looks at l = 1 + m // 13, and as a partner may be as small
+    as m, it needs 1 + ceil(percent * m / 100) // 13 that others hold there too. Bitmaps of
+    fixed size tell which documents stand for a set and which n-grams others hold; their
+    false hits only let more sets pass.
     """
-    heads = (rows.where("n > 0 and doc_id is not null").join(kinds, ["n", "s1", "s2"])
-             .where("doc_id = set_id").dropDuplicates(["set_id"]).select("set_id", "n", F.explode("head").alias("gram")))
-    common = heads.groupBy("gram").count().where("count > 1").select("gram")
-    least = f"ceil({percent} * n / 100)"
-    return (heads.join(common, "gram").groupBy("set_id", "n").count()
-            .where(f"count > floor(ceil({percent} * {least} / 100) / 13)").select("set_id"))
+    spark = texts.sparkSession
+    first = spark.sparkContext.broadcast(bit_filter(kinds.where("set_id is not null"), "set_id"))
+
+    def heads(frame: pd.DataFrame):
+        frame = frame[frame["doc_id"].notna()]
+        frame = frame[has_bit(first.value, frame["doc_id"])]
+        for doc_id, grams in zip(frame["doc_id"], shingle_sets(frame["text"], words)):
+            least = -(-percent * len(grams) // 100)
+            if len(grams):
+                yield doc_id, _signed(grams), len(grams) - least + 1 + least // 13, 1 + -(-percent * least // 100) // 13
+
+    def count(frames):
+        for frame in slices(frames, 16_000_000):
+            found = [grams[:size] for _, grams, size, _ in heads(frame)]
+            values, n = np.unique(np.concatenate(found or [np.zeros(0, np.int64)]), return_counts=True)
+            yield pd.DataFrame({"gram": values, "n": n})
+
+    held = texts.mapInPandas(count, "gram long, n int").groupBy("gram").agg(F.sum("n").alias("n"))
+    common = spark.sparkContext.broadcast(bit_filter(held.where("n > 1"), "gram"))
+
+    def take(frames):
+        for frame in slices(frames, 16_000_000):
+            rows = [(doc_id, grams) for doc_id, grams, size, needed in heads(frame)
+                    if has_bit(common.value, grams[:size]).sum() >= needed]
+            yield pd.DataFrame(rows, columns=["set_id", "grams"])
+
+    return texts.mapInPandas(take, "set_id long, grams array<long>")
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of linked sets that connect every component of the join."""
-    grams = sets.select("set_id", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
-    common = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    shared = stored(grams.join(common, "gram"), "shingle-shared")
-    sizes = shared.groupBy("set_id", "n").agg(F.count(F.lit(1)).alias("m")) \
-        .where(f"100 * m >= {percent} * n").withColumn("own", F.expr("n - m"))
+    grams = sets.select("set_id", F.explode("grams").alias("gram"))
+    common = grams.groupBy("gram").agg(F.count(F.lit(1)).cast("int").alias("holders")).where("holders > 1")
     # The n - m n-grams of its own come first in a set's order; what is left of its prefix is shared.
-    order = F.row_number().over(Window.partitionBy("set_id").orderBy("holders", "gram"))
-    prefixes = (shared.join(sizes.drop("n"), "set_id").withColumn("place", order)
-                .where(f"place <= n - ceil({percent} * n / 100) + 1 - own")
-                .groupBy("set_id", "n", "m", "own").agg(F.sort_array(F.collect_list("gram")).alias("prefix")))
+    shared = (grams.join(common, "gram").groupBy("set_id")
+              .agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("order")))
+    own = F.expr("n - m")
+    prefixes = (shared.join(sets.select("set_id", F.size("grams").alias("n")), "set_id")
+                .withColumn("m", F.size("order")).where(f"100 * m >= {percent} * n").withColumn("own", own)
+                .withColumn("length", F.expr(f"cast(n - ceil({percent} * n / 100) + 1 - own as int)")).where("length > 0")
+                .select("set_id", "n", "m", "own", F.sort_array(F.slice("order.gram", F.lit(1), F.col("length")))
+                        .alias("prefix")))
     prefixes = stored(prefixes, "shingle-prefixes")
     groups = stored(prefixes.where("own = 0").groupBy("n", "prefix").agg(F.min("set_id").alias("group_id")),
                     "shingle-groups")

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from hirelens.llm.frames import id_and_text, with_workers
+from hirelens.llm.frames import id_and_text, slices, with_workers
 
 #: Runs without white space; the four control characters are none for the tokenizer.
 WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
@@ -77,14 +77,6 @@ def _counter(tokenizer_json: str) -> WordCounter:
     return WordCounter(tokenizer_json)
 
 
-def _batches(frames, size=4_000_000):
-    """Frames of at most about ``size`` characters, or one row."""
-    for frame in frames:
-        part = frame["text"].str.len().cumsum() // size
-        for _, piece in frame.groupby(part.to_numpy(), sort=False):
-            yield piece
-
-
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
     """Count each document's tokens and find where it would have to be cut.
 
@@ -98,7 +90,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
 
     def count(frames):
         counter = _counter(spec.value)
-        for frame in _batches(frames):
+        for frame in slices(frames):
             texts = frame["text"].tolist()
             words = [split_words(t) for t in texts]
             counter.learn(set().union(*words))
@@ -135,7 +127,7 @@ def prefix_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def build(frames):
         counter = _counter(spec.value)
-        for frame in _batches(frames):
+        for frame in slices(frames):
             seen: dict[str, np.ndarray] = {}
             yield pd.DataFrame({"doc_id": frame["doc_id"],
                                 "counts": [table(t, counter, seen) for t in frame["text"]]})
