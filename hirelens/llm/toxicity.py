@@ -120,7 +120,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null, which is skipped). Of its rows,
     the ``sample_size`` with the smallest hash of their id are used. A stem, the beginning
-    of a word or a whole word, counts as an insult when it occurs in ``min_share`` of the
+    of a word or a whole word, counts as an insult when it occurs in five and in ``min_share`` of the
     toxic documents and ``min_purity`` of the documents that hold it, after balancing the
     classes, are toxic. Documents that start a near copy of another have one vote together.
     Without toxic or without other labels only the fixed classes and scale are left.
@@ -151,7 +151,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000
     purity = F.expr(f"(t / {toxic}) / (t / {toxic} + (n + 0.5) / {clean})")
     rows = (votes.select(F.explode("stems").alias("stem"), "toxic").where("length(stem) >= 4")
             .groupBy("stem").agg(F.count_if(F.expr("toxic = 1")).alias("t"), F.count_if(F.expr("toxic = 0")).alias("n"))
-            .where(F.col("t") >= max(3, min_share * toxic)).withColumn("purity", purity)
+            .where(F.col("t") >= max(5, min_share * toxic)).withColumn("purity", purity)
             .where(F.col("purity") >= min_purity)
             .orderBy(F.desc("t"), "stem").limit(5_000).collect())
     model = ToxicityModel({r["stem"]: math.log(r["purity"] / (1 - r["purity"])) / 3 for r in rows})
