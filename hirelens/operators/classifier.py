@@ -23,7 +23,8 @@ from hirelens.functions.text import visible_text
 from hirelens.operators.audit import INVALID_THRESHOLD, latest_scores
 
 FEATURES = 1 << 18
-MAX_ITER = 20
+#: Training stops when it has converged, long before this.
+MAX_ITER = 1_000
 
 
 def page_texts(snapshots: DataFrame) -> DataFrame:

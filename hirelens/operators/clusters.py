@@ -19,8 +19,6 @@ from hirelens.session import shared_root, ship_package
 
 from hirelens.functions.text import strip_ws
 
-MAX_ROUNDS = 100
-
 
 def _norm(c):
     return F.lower(strip_ws(c))
@@ -37,13 +35,13 @@ def advert_keys(adverts: DataFrame) -> DataFrame:
     return url.unionByName(tcl).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component in the bipartite node-key graph."""
     ship_package(nodes.sparkSession)
     shared_root(nodes.sparkSession)
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
     edges = edges.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_min = (edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl")))
         node_min = (edges.join(key_min, "key").groupBy("id").agg(F.min("kl").alias("nl")))
         stepped = (labels.join(node_min, "id", "left")
@@ -57,7 +55,6 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def posting_clusters(adverts: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ DEFAULT_SEED = 42
 ARMS = 5
 # Designed share of views per arm: control half, four treatments one eighth each.
 ARM_SHARES = [0.5, 0.125, 0.125, 0.125, 0.125]
-TREATMENTS_BROADCAST_LIMIT = 1_000
 
 
 def dedupe_views(views: DataFrame) -> DataFrame:
@@ -66,20 +65,9 @@ def sticky_arms(views: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return dedupe_views(views).join(first, "visitor_ip", "inner")
 
 
-def _checked_broadcast(df: DataFrame, limit: int, what: str) -> DataFrame:
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what} has {n} rows, more than the {limit} allowed for a broadcast")
-    return F.broadcast(df)
-
-
 def resolve_treatments(exposures: DataFrame, treatments: DataFrame) -> DataFrame:
-    """The element each exposure shows; ``missing`` when its arm has no row.
-
-    The arm table is broadcast after its size is checked.
-    """
+    """The element each exposure shows; ``missing`` when its arm has no row."""
     t = treatments.select(F.col("treatment_group").alias("_arm"), "element_id", "text", "boxed")
-    t = _checked_broadcast(t, TREATMENTS_BROADCAST_LIMIT, "treatments")
     return (exposures.join(t, F.col("treatment_group") == F.col("_arm"), "left")
             .withColumn("missing", F.col("_arm").isNull())
             .select("view_id", "treatment_group", "element_id", "text", "boxed", "missing"))

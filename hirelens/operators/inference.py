@@ -96,7 +96,10 @@ def score_soft_404(pages: DataFrame, make_client: ClientFactory, model: str,
     prompts = distinct.select(F.col("url").alias("subject"), F.lit(SOFT_404_SYSTEM).alias("system"),
                               F.concat(F.lit("Page HTML:\n"), F.col("html")).alias("user"))
     calls = call_model(prompts, make_client, "soft_404", model, retries, partitions=partitions)
-    return calls.withColumn("prob_soft_404", score_of(F.col("reply")))
+    unsent = (pages.groupBy("url").agg(F.count("html").alias("_n")).where("_n = 0")
+              .select(F.col("url").alias("subject"), F.lit("soft_404").alias("task"), F.lit(model).alias("model")))
+    return (calls.unionByName(unsent, allowMissingColumns=True)
+            .withColumn("prob_soft_404", score_of(F.col("reply"))))
 
 
 def rewrite_prompt() -> Column:

@@ -8,6 +8,8 @@ the HTML is never carried through a join it does not need.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,10 +52,10 @@ def readable(status: Column, html: Column) -> Column:
 
 def flag_keywords(snapshots: DataFrame, keywords: list[str] = KEYWORDS) -> DataFrame:
     """Per snapshot URL: ``qualifications`` (1/0, never null) and ``matched``."""
-    text = visible_text(F.col("html"))
-    matched = F.when(readable(F.col("status_code"), F.col("html")), first_keyword(text, keywords))
+    text = F.when(readable(F.col("status_code"), F.col("html")), visible_text(F.col("html")))
     return (
-        snapshots.select("url", matched.alias("matched"))
+        snapshots.select("url", text.alias("text"))
+        .select("url", first_keyword(F.col("text"), keywords).alias("matched"))
         .select("url", F.when(F.col("matched").isNotNull(), 1).otherwise(0)
                 .cast("int").alias("qualifications"), "matched")
     )
@@ -76,8 +78,8 @@ def keep_qualified(adverts: DataFrame, snapshots: DataFrame) -> DataFrame:
     The screen runs once per URL on the snapshot table, and only qualified
     URLs carry their HTML into the join with adverts.
     """
-    qualifies = readable(F.col("status_code"), F.col("html")) & \
-        first_keyword(visible_text(F.col("html"))).isNotNull()
+    any_keyword = "|".join(re.escape(k) for k in KEYWORDS)
+    qualifies = readable(F.col("status_code"), F.col("html")) & visible_text(F.col("html")).rlike(any_keyword)
     pages = (snapshots.where(qualifies)
              .select(F.col("url").alias("_url"), F.col("html").alias("original_html")))
     return (

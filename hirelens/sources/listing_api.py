@@ -3,8 +3,9 @@
 The reader asks for page 1 once to learn how many pages a listing has, then
 reads every page in its own input partition, so a listing of any length is
 read in parallel and completely. Each request becomes one row shaped like the
-landed ``post_pages`` table, failed attempts included; a page answering 5xx is
-retried a bounded number of times. ``sources.posts`` parses the rows.
+landed ``post_pages`` table, failed attempts included; a page answering 429 or 5xx
+is retried a bounded number of times. Reading fails if the number of pages cannot be
+learned. ``sources.posts`` parses the rows.
 """
 
 from __future__ import annotations
@@ -45,14 +46,12 @@ def listing_source(make_client: ListingClientFactory, name: str = "post_listing"
 
         def partitions(self):
             get = make_client()
-            pages = 1
             for attempt in range(self.retries + 1):
                 http_status, _, total_pages, _ = get(self.status, 1, self.per_page)
                 if http_status == 200:
-                    pages = max(int(total_pages or 1), 1)
-                    break
+                    return [_Page(p) for p in range(1, max(int(total_pages or 1), 1) + 1)]
                 time.sleep(self.backoff * (2 ** attempt))
-            return [_Page(p) for p in range(1, pages + 1)]
+            raise ConnectionError(f"the number of pages is unknown: page 1 answered {http_status}")
 
         def read(self, partition):
             from hirelens.sources.fetch import stable_id
@@ -66,7 +65,7 @@ def listing_source(make_client: ListingClientFactory, name: str = "post_listing"
                 yield (stable_id("listing", self.status, partition.page, at.isoformat()), at,
                        self.status, partition.page, self.per_page, http_status,
                        int(total) if total is not None else None, body or "")
-                if http_status is not None and http_status < 500:
+                if http_status is not None and http_status < 500 and http_status != 429:
                     return
                 time.sleep(self.backoff * (2 ** attempt))
 

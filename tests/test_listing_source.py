@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 from hirelens.sources.listing_api import listing_source
@@ -46,3 +47,13 @@ def test_reads_every_page(spark):
     posts = read_site_posts(pages, "publish")
     assert posts.count() == POSTS
     assert listing_quarantine(pages).where("reason = 'http_status'").count() >= 1
+
+
+def busy_site():
+    return lambda status, page, per_page: (429, None, None, "slow down")
+
+
+def test_an_unknown_number_of_pages_is_an_error(spark):
+    spark.dataSource.register(listing_source(busy_site, name="busy_listing"))
+    with pytest.raises(Exception, match="number of pages is unknown"):
+        spark.read.format("busy_listing").option("backoff", "0").load().collect()

@@ -54,11 +54,11 @@ def test_fetch_pages_once_per_url_with_failures_as_rows(spark):
     assert got["https://b/down"].status_code is None and "refused" in got["https://b/down"].error
 
 
-def test_score_skips_missing_html_and_records_errors(spark):
+def test_score_keeps_pages_without_html_and_records_errors(spark):
     pages = spark.createDataFrame([("u1", "<p>closed</p>"), ("u1", "<p>closed</p>"), ("u2", None),
                                    ("u3", "<p>open</p>"), ("u4", "explode")], "url string, html string")
     got = {r.subject: r for r in score_soft_404(pages, made_up_model, "m", retries=1).collect()}
-    assert set(got) == {"u1", "u3", "u4"}
+    assert set(got) == {"u1", "u2", "u3", "u4"}
     assert got["u1"].prob_soft_404 == 0.9 and got["u3"].prob_soft_404 == 0.1
     assert got["u4"].reply is None and "overloaded" in got["u4"].error
 

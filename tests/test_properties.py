@@ -199,7 +199,7 @@ def test_percentiles_within_one_percent_rank(spark, data_root):
                 assert _rank_ok(vals, r.p50_ms, 0.5) and _rank_ok(vals, r.p95_ms, 0.95)
 
 
-def test_search_trigram_path_equals_broadcast_path(spark, data_root):
+def test_search_equals_comparing_every_advert_with_every_search(spark, data_root):
     from datetime import datetime, timezone
     from hirelens.operators.search import plan_searches, search_postings
     for folder in ("sf0.01", "odd"):
@@ -213,8 +213,12 @@ def test_search_trigram_path_equals_broadcast_path(spark, data_root):
             "earliest_date date")
         planned = planned.select("search_id", "occupation", "location", "earliest_date_text",
                                  "earliest_date").unionByName(extra)
-        assert _sorted(search_postings(adverts, planned, broadcast_limit=0)) == \
-            _sorted(search_postings(adverts, planned))
+        searches, rows = planned.collect(), adverts.collect()
+        want = sorted((s.search_id, a.id) for s in searches for a in rows
+                      if None not in (a.title, a.location, a.date_posted, s.earliest_date)
+                      and s.occupation.lower() in a.title.lower() and s.location.lower() in a.location.lower()
+                      and a.date_posted >= s.earliest_date)
+        assert sorted((r.search_id, r.id) for r in search_postings(adverts, planned).collect()) == want
 
 
 def test_clusters_follow_a_long_chain(spark):
