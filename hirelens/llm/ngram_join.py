@@ -5,7 +5,8 @@ The first orders n-grams by their hash and keeps the sets of which enough of the
 occurs elsewhere; it needs a fraction of the n-grams. The second takes the whole sets that
 are left, orders n-grams by frequency, and collapses sets with identical prefix and size
 into a group. Within the groups that share a prefix n-gram, each is first compared with
-the most central one; only what is then still unconnected is compared pair by pair.
+the most central one. What is then still unconnected is paired by the n-grams in which it
+differs from the centre, and by the prefix where it differs much.
 Every filter is a bound that no linked pair can miss.
 """
 
@@ -139,19 +140,66 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
              .select(F.col("group_id").alias("a"), F.col("centre.group_id").alias("b")))
     inside = members.where("set_id != group_id").select(F.col("set_id").alias("a"), F.col("group_id").alias("b"))
     links = stored(_verified(first.where("a != b").unionByName(inside), sets, percent), "shingle-links")
-    # The rest: members of groups that share a prefix n-gram but are not connected yet.
+    # The rest: sets that share a prefix n-gram but are not connected yet.
     labels = _labels(links)
     left = (members.select("set_id", "n", "m", "own", F.explode("prefix").alias("gram"))
             .join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")))
     mixed = left.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    left = stored(left.join(mixed.select("gram"), "gram"), "shingle-unconnected")
-    a, b = (left.select("gram", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "n", "m", "own", "label")])
-            for side in "ab")
+    left = stored(left.join(mixed.select("gram"), "gram")
+                  .join(centres.select("gram", F.col("centre.group_id").alias("centre")), "gram"), "shingle-unconnected")
+    near = stored(_differences(left.select("set_id", "label", "centre").distinct(), sets), "shingle-differences")
+    direct = near.where(f"set_id != centre and {_close('d', 'n + centre_n', percent)}")
+    pairs = _close_pairs(near, percent).unionByName(_far_pairs(left, near, percent)).distinct()
+    return (links.unionByName(direct.select(F.col("set_id").alias("a"), F.col("centre").alias("b")))
+            .unionByName(_verified(pairs, sets, percent)))
+
+
+def _close(difference: str, sizes: str, percent: int) -> str:
+    """SQL: whether sets of these added sizes that differ in so many n-grams are linked."""
+    return f"{100 + percent} * ({difference}) <= {100 - percent} * ({sizes})"
+
+
+def _sides(rows: DataFrame, *keys: str) -> list[DataFrame]:
+    """``rows`` twice, with all columns but ``keys`` named for side a or b."""
+    return [rows.select(*keys, *[F.col(c).alias(f"{side}_{c}") for c in rows.columns if c not in keys]) for side in "ab"]
+
+
+def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """In how many n-grams (``d``) each set differs from its centre, and in which if these are few."""
+    both = (pairs.join(sets.select(F.col("set_id").alias("centre"), F.col("grams").alias("centre_grams")), "centre")
+            .join(sets, "set_id"))
+    sized = both.withColumns({"n": F.size("grams"), "centre_n": F.size("centre_grams")}).withColumn(
+        "d", F.col("n") + F.col("centre_n") - 2 * F.size(F.array_intersect("grams", "centre_grams")))
+    which = F.concat(F.array_except("grams", "centre_grams"), F.array_except("centre_grams", "grams"))
+    return sized.select("set_id", "label", "centre", "n", "centre_n", "d", F.when(F.expr("2 * d <= n"), which).alias("which"))
+
+
+def _close_pairs(near: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be linked, of sets which differ little from the same centre.
+
+    Sets a and b differ in d(a) + d(b) - 2 s n-grams, s being the differences from the centre
+    that they share. Where s = 0 is enough, both are linked with the centre. Near copies with
+    edits of their own share few differences, so they are told apart without being paired.
+    """
+    each = near.select("set_id", "label", "centre", "n", "d", F.explode("which").alias("gram"))
+    common = each.groupBy("centre", "gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = stored(each.join(common.drop("holders"), ["centre", "gram"]), "shingle-shared-differences")
+    most = shared.groupBy("set_id", "centre").agg(F.count(F.lit(1)).alias("s"))
+    a, b = _sides(shared.join(most, ["set_id", "centre"]), "centre", "gram")
+    return (a.join(b, ["centre", "gram"]).where("a_set_id < b_set_id and a_label != b_label")
+            .where(_close("a_d + b_d - 2 * least(a_s, b_s)", "a_n + b_n", percent))
+            .select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct())
+
+
+def _far_pairs(left: DataFrame, near: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be linked, of which one set or both differ much from the centre."""
+    rows = left.join(near.select("set_id", "centre", "d", F.col("which").isNull().alias("far")), ["set_id", "centre"])
+    a, b = _sides(rows.drop("centre", "own"), "gram")
     most = "least(a_m, b_m)"
-    pairs = (a.join(b, "gram").where("a_set_id < b_set_id and a_label != b_label")
-             .where(f"100 * {most} >= {percent} * (a_n + b_n - {most})")
-             .select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct())
-    return links.unionByName(_verified(pairs, sets, percent))
+    return (a.join(b.where("b_far"), "gram").where("a_label != b_label and (a_set_id < b_set_id or not a_far)")
+            .where(_close("abs(a_d - b_d)", "a_n + b_n", percent))
+            .where(f"100 * {most} >= {percent} * (a_n + b_n - {most})")
+            .select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct())
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -80,7 +80,7 @@ def test_similar_documents_equal_brute_force(spark, docs):
     copies = []
     for i in range(40):
         words = BASE.split()
-        for _ in range(i % 5):
+        for _ in range(i % 9):
             words[RANDOM.randrange(len(words))] = RANDOM.choice(WORDS)
         copies.append((100 + i, " ".join(words)))
     rows = [(i, t) for i, t in {*ROWS, *copies} if i is not None]
