@@ -1,6 +1,6 @@
-"""Removal of passages that repeat across documents, by hashes of lines and sentences.
+"""Removal of passages that repeat across documents, by hashes of lines and clauses.
 
-Texts are cut at line and sentence ends into units of some words. Units are normalised and
+Texts are cut at line, sentence and clause ends into units of some words. Units are normalised and
 hashed; of each digest the earliest occurrence stays. Neighbouring repeated units form a
 passage, and passages of enough words are removed, with their original offsets kept.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.frames import id_and_text, stored, with_workers
 
-_END = re.compile(r"[.!?。…]+(?=\s)|\n|\Z")
+_END = re.compile(r"[.!?。…,;:]+(?=\s)|\n|\Z")
 _WORD = re.compile(r"\w+")
 _UNITS = "array<struct<start:int,end:int,words:int,digest:binary>>"
 
