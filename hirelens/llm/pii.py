@@ -85,8 +85,7 @@ def disclosing_terms(docs: DataFrame, reach: int = 80, min_contexts: int = 3, th
                    .where(F.col("n_te") >= min_contexts), "entity-terms")
     held = texts.select(F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    counts = (held.join(pairs.select("term").distinct(), "term", "left_semi")
-              .groupBy("term").agg(F.count(F.lit(1)).alias("n_t")))
+    counts = held.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
     size = texts.agg(F.count(F.lit(1)).alias("d"))
     return (pairs.join(counts, "term").join(F.broadcast(size))
             .withColumn("disclosure", F.log(F.col("d") * F.col("n_te") / (F.col("n_t") * F.col("n_e")))
