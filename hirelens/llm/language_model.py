@@ -2,8 +2,9 @@
 
 The filter stores a count c as the levels 1 to 1 + floor(log2 c): the n-gram is put in once
 per level. A query asks for level 1, 2, ... until one is missing, and so reads a quantised
-count from membership probes alone. Its segments are built by separate tasks; joined they
-are sent to all workers. Pair probabilities are smoothed towards those of single words.
+count from membership probes alone. The filter grows with the text. Its segments are built
+by separate tasks and sent to all workers in blocks of bounded size; a worker holds one
+block at a time. Pair probabilities are smoothed towards those of single words.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,37 +39,63 @@ def _pairs(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return sequences(np.column_stack([before, tokens]).ravel(), 2)[::2]
 
 
-def _bits(hashes: np.ndarray, level: int, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """The segment of each n-gram, and its probes' bits there for one level."""
-    segment = ((hashes >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+def _segment(hashes: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of each n-gram."""
+    return ((hashes >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+
+
+def _bits(hashes: np.ndarray, level: int) -> np.ndarray:
+    """The bits of each n-gram's probes for one level, in its segment."""
     seeds = mix(hashes + np.uint64(level * 0xD1342543DE82EF95 % (1 << 64)))
     step = mix(seeds) | np.uint64(1)
     places = seeds[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)
-    return segment, places & np.uint64(SEGMENT_BITS - 1)
+    return places & np.uint64(SEGMENT_BITS - 1)
 
 
 @dataclass(frozen=True)
 class CountFilter:
-    """Quantised counts of n-grams by membership probes."""
+    """Quantised counts of n-grams by membership probes.
 
-    bits: np.ndarray
+    ``blocks`` are broadcast bitmaps of ``block_segments`` segments each, the last one of
+    what is left of ``segments``. Every n-gram has its segment, so one block knows its count.
+    """
+
+    blocks: list[Broadcast]
+    block_segments: int
     segments: int
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """The least count of each n-gram's highest level; 0 for one that was not put in."""
+        found = np.zeros(len(hashes))
+        block = _segment(hashes, self.segments) // np.uint64(self.block_segments)
+        for i, shared in enumerate(self.blocks):
+            own = np.flatnonzero(block == i)
+            if len(own):
+                found[own] = self._counts_in(shared.value, i * self.block_segments, hashes[own])
+                if len(self.blocks) > 1:
+                    _forget(shared)
+        return found
+
+    def _counts_in(self, bits: np.ndarray, first: int, hashes: np.ndarray) -> np.ndarray:
         found, level, left = np.zeros(len(hashes)), 1, np.arange(len(hashes))
         while len(left):
-            segment, places = _bits(hashes[left], level, self.segments)
+            segment, places = _segment(hashes[left], self.segments) - np.uint64(first), _bits(hashes[left], level)
             at = segment[:, None] * np.uint64(SEGMENT_BITS) + places
             hit = np.ones(len(left), bool)
             for probe in at.T:
-                hit &= (self.bits[probe >> np.uint64(3)] >> (probe & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                hit &= (bits[probe >> np.uint64(3)] >> (probe & np.uint64(7)).astype(np.uint8)) & 1 > 0
             left = left[hit]
             found[left] = 2.0 ** (level - 1)
             level += 1
         return found
 
 
+def _forget(shared: Broadcast) -> None:
+    """Free a worker's copy of a broadcast value that it can read again from its local file."""
+    if getattr(shared, "_path", None):
+        vars(shared).pop("_value", None)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Counts of the training text: tokens, distinct tokens, exact word counts and the filter.
@@ -96,13 +124,13 @@ def _counted(docs: DataFrame, hashes) -> DataFrame:
 
 
 def learn_language_model(docs: DataFrame, head_size: int = 1 << 18, min_pairs: int = 2,
-                         bits_per_entry: int = 12, most_bits: int = 1 << 30,
+                         bits_per_entry: int = 12, most_bits: int = 1 << 29,
                          strength: float = 50.0) -> LanguageModel:
     """Count the words and word pairs of all ``docs`` and build the filter.
 
     Pairs seen fewer than ``min_pairs`` times stay out of the filter. It has
-    ``bits_per_entry`` bits for each count, at most ``most_bits``, beyond which false hits
-    become more frequent; ``head_size`` bounds the exact counts that are sent to workers.
+    ``bits_per_entry`` bits for each level of each count, in blocks of at most ``most_bits``;
+    ``head_size`` bounds the exact counts that are sent to workers.
     ``strength`` is the weight of a word's own frequency against what follows its
     predecessor. Null and empty texts count as one end each.
     """
@@ -110,29 +138,41 @@ def learn_language_model(docs: DataFrame, head_size: int = 1 << 18, min_pairs: i
     words = stored(_counted(texts, lambda tokens, _: tokens), "word-counts")
     pairs = stored(_counted(texts, _pairs).where(F.col("n") >= min_pairs), "pair-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    entries = distinct + pairs.count()
-    segments = max(1, min(most_bits, entries * bits_per_entry) // SEGMENT_BITS)
+    grams = words.unionByName(pairs)
+    entries = grams.agg(F.coalesce(F.sum(F.length(F.bin("n"))), F.lit(0))).first()[0]
+    segments = -(-max(1, entries * bits_per_entry) // SEGMENT_BITS)
 
     def build(frame: pd.DataFrame) -> pd.DataFrame:
         hashes, levels = frame["token"].to_numpy().view(np.uint64), np.log2(frame["n"].to_numpy()).astype(int) + 1
         full = np.zeros(SEGMENT_BITS, bool)
         for level in range(1, levels.max() + 1):
-            full[_bits(hashes[levels >= level], level, segments)[1].ravel()] = True
+            full[_bits(hashes[levels >= level], level).ravel()] = True
         return pd.DataFrame({"segment": frame["segment"].iloc[:1],
                              "bits": [np.packbits(full, bitorder="little").tobytes()]})
 
     high = F.shiftrightunsigned("token", 32)
-    built = (words.unionByName(pairs).withColumn("segment", F.shiftright(high * segments, 32))
-             .groupBy("segment").applyInPandas(build, "segment long, bits binary"))
-    bits = np.zeros(segments * SEGMENT_BITS // 8, np.uint8)
-    for row in built.toLocalIterator():
-        at = row["segment"] * SEGMENT_BITS // 8
-        bits[at:at + SEGMENT_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+    built = stored(grams.withColumn("segment", F.shiftright(high * segments, 32))
+                   .groupBy("segment").applyInPandas(build, "segment long, bits binary"), "count-filter")
+    block_segments = max(1, most_bits // SEGMENT_BITS)
     top = words.orderBy(F.desc("n"), "token").limit(head_size).toPandas()
     head = top["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(head)
     return LanguageModel(total, distinct, words, head[order], top["n"].to_numpy(np.int64)[order],
-                         CountFilter(bits, segments), strength)
+                         CountFilter(_blocks(built, segments, block_segments), block_segments, segments),
+                         strength)
+
+
+def _blocks(built: DataFrame, segments: int, size: int) -> list[Broadcast]:
+    """Send the filter's segments to the workers, ``size`` at a time; a segment without a row is empty."""
+    context, rows, blocks = built.sparkSession.sparkContext, built.orderBy("segment").toLocalIterator(), []
+    row = next(rows, None)
+    for first in range(0, segments, size):
+        bits = np.zeros((min(size, segments - first), SEGMENT_BITS // 8), np.uint8)
+        while row is not None and row["segment"] < first + len(bits):
+            bits[row["segment"] - first] = np.frombuffer(row["bits"], np.uint8)
+            row = next(rows, None)
+        blocks.append(context.broadcast(bits.ravel()))
+    return blocks
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -145,21 +185,24 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     an id must repeat its text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
-        (model.head, model.head_counts, model.filter, model.tokens, model.distinct, model.strength))
+        (model.head, model.head_counts, model.tokens, model.distinct, model.strength))
+    counts = model.filter
 
     def score(frames):
-        head, head_counts, counts, total, distinct, strength = shared.value
-        for frame in slices(frames):
+        head, head_counts, total, distinct, strength = shared.value
+        for frame in slices(frames, 8_000_000):
             tokens, begins = _tokens(frame["text"])
             place = np.minimum(np.searchsorted(head, tokens), max(len(head) - 1, 0))
             known = head[place] == tokens if len(head) else np.zeros(len(tokens), bool)
             exact = np.where(known, head_counts[place] if len(head) else 0, 0)
             base = np.where(known, np.log10(exact + 1), 0)
             single = np.where(known, exact, 0).astype(float)
-            single[~known] = counts.counts(tokens[~known])
+            rare = tokens[~known]
+            found = counts.counts(np.concatenate([rare, _pairs(tokens, begins)]))
+            single[~known] = found[:len(rare)]
             before = np.concatenate([[0.0], single[:-1]])
             before[begins[:-1]] = single[begins[1:] - 1]
-            pair = np.minimum(counts.counts(_pairs(tokens, begins)), np.minimum(before, single))
+            pair = np.minimum(found[len(rare):], np.minimum(before, single))
             chance = (pair + strength * (single + 1) / (total + distinct + 1)) / (before + strength)
             ends = begins[1:]
             sums = [np.add.reduceat(x, begins[:-1]) for x in (base, known.astype(int), np.log10(chance))]

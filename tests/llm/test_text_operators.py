@@ -160,6 +160,15 @@ def test_language_model_prefers_what_it_has_seen(docs):
     assert got[5].score > got[5].base_score
 
 
+def test_count_filter_grows_with_its_entries(spark):
+    seen = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(2000)) + " twice twice") for i in range(60)],
+                                 "doc_id long, text string")
+    model = language_model.learn_language_model(seen, head_size=1, most_bits=1 << 19)
+    tokens = lambda name: language_model._tokens([" ".join(f"{name}{i}x{j}" for i in range(10) for j in range(2000))])[0][:-1]
+    assert (model.filter.counts(tokens("w")) >= 1).all()
+    assert (model.filter.counts(tokens("unseen")) > 0).mean() < 0.02
+
+
 def test_toxicity_grammar_and_learned_stems(spark):
     # "grobnik" is a made-up insult.
     rows = [(i, f"{prose(20)} you grobnik {prose(20)}" if i % 4 == 0 else prose(40)) for i in range(200)]
