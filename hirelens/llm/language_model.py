@@ -123,20 +123,18 @@ def _counted(docs: DataFrame, hashes) -> DataFrame:
     return docs.mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def learn_language_model(docs: DataFrame, head_size: int = 1 << 18, min_pairs: int = 2,
-                         bits_per_entry: int = 12, most_bits: int = 1 << 29,
-                         strength: float = 50.0) -> LanguageModel:
+def learn_language_model(docs: DataFrame, head_size: int = 1 << 18, bits_per_entry: int = 12,
+                         most_bits: int = 1 << 29, strength: float = 50.0) -> LanguageModel:
     """Count the words and word pairs of all ``docs`` and build the filter.
 
-    Pairs seen fewer than ``min_pairs`` times stay out of the filter. It has
-    ``bits_per_entry`` bits for each level of each count, in blocks of at most ``most_bits``;
-    ``head_size`` bounds the exact counts that are sent to workers.
+    The filter has ``bits_per_entry`` bits for each level of each count, in blocks of at most
+    ``most_bits``; ``head_size`` bounds the exact counts that are sent to workers.
     ``strength`` is the weight of a word's own frequency against what follows its
     predecessor. Null and empty texts count as one end each.
     """
     texts = with_workers(id_and_text(docs))
     words = stored(_counted(texts, lambda tokens, _: tokens), "word-counts")
-    pairs = stored(_counted(texts, _pairs).where(F.col("n") >= min_pairs), "pair-counts")
+    pairs = stored(_counted(texts, _pairs), "pair-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     grams = words.unionByName(pairs)
     entries = grams.agg(F.coalesce(F.sum(F.length(F.bin("n"))), F.lit(0))).first()[0]

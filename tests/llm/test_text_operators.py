@@ -169,6 +169,17 @@ def test_count_filter_grows_with_its_entries(spark):
     assert (model.filter.counts(tokens("unseen")) > 0).mean() < 0.02
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    words = WORDS[:60]
+    rows = [(1, " ".join(words)), (2, " ".join(words[::-1][::2] + words[::2]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = language_model.learn_language_model(docs.where("doc_id = 1"))
+    tokens, begins = language_model._tokens([rows[0][1]])
+    assert (model.filter.counts(language_model._pairs(tokens, begins)) >= 1).all()
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, model).collect()}
+    assert got[1] > got[2]
+
+
 def test_toxicity_grammar_and_learned_stems(spark):
     # "grobnik" is a made-up insult.
     rows = [(i, f"{prose(20)} you grobnik {prose(20)}" if i % 4 == 0 else prose(40)) for i in range(200)]
