@@ -2,14 +2,15 @@
 
 Words between white space are encoded alone by this kind of tokenizer, so the count of a
 prefix is the count at the start of its last word plus the tokens of the piece of that
-word it holds. Counts at word ends are a running sum over memoised words; a position
-inside a word needs that word's own prefixes only. No text is encoded twice.
+word it holds. Counts at word ends are a running sum over memoised words; inside a word,
+the tokens of a prefix follow from those of the prefix before it.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+import unicodedata
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,8 @@ class WordCounter:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, int] = {}
+        #: Characters in which the tokenizer may see a word of its own, such as 'll or a marker.
+        self.reach = max(4, *(len(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()), 0)
 
     def learn(self, words: set[str]) -> None:
         """Count the words not seen before."""
@@ -56,9 +59,31 @@ class WordCounter:
         return np.cumsum(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))
 
     def inside(self, word: str) -> np.ndarray:
-        """Token counts of the word's prefixes of 0, 1, ... characters."""
-        parts = [word[:k] for k in range(len(word) + 1)]
-        return np.array([len(c) for c in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+        """Token counts of the word's prefixes of 0, 1, ... characters.
+
+        Tokens are the encoding of their text if each two neighbours are that of theirs. So
+        a prefix keeps the tokens of the one before it up to a token with which the encoding
+        of all that follows begins as well; mostly that is one of the last few.
+        """
+        counts = np.zeros(len(word) + 1, np.int64)
+        tokens: list[int] = []
+        spans: list[tuple[int, int]] = []
+        for end in range(1, len(word) + 1):
+            keep, back = len(tokens) - 2, 1
+            while True:
+                while keep > 0 and (spans[keep][0] > end - self.reach or spans[keep][0] < spans[keep - 1][1]
+                                    or unicodedata.combining(word[spans[keep][0]])):
+                    keep -= 1
+                keep = max(keep, 0)
+                start = spans[keep][0] if keep else 0
+                coded = self.tokenizer.encode(word[start:end], add_special_tokens=False)
+                if not keep or len(coded.ids) > 1 and coded.ids[0] == tokens[keep]:
+                    break
+                keep, back = keep - back, 2 * back
+            tokens[keep:] = coded.ids
+            spans[keep:] = [(start + a, start + b) for a, b in coded.offsets]
+            counts[end] = len(tokens)
+        return counts
 
     def fitting(self, text: str, ends: np.ndarray, limit: int) -> int:
         """Characters of the longest prefix that has at most ``limit`` tokens."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -76,6 +77,22 @@ def test_token_counts_of_texts_and_of_every_prefix(docs):
         assert row.counts == [size(text[:i]) for i in range(len(text) + 1)]
 
 
+def test_prefixes_of_a_long_word_are_counted_in_bounded_memory():
+    with open(words_file(), encoding="utf-8") as f:
+        counter = token_counts.WordCounter(f.read())
+    size = lambda text: len(counter.tokenizer.encode(text, add_special_tokens=False))
+    # Made-up pieces: contractions, combining marks, a marker of the tokenizer, other scripts.
+    parts = [*WORDS[:20], "'ll", "'", "e\u0301", "\u0323", "漢字", "हिन्दी", "<|endoftext|>", "==", "7", "İ"]
+    for _ in range(20):
+        word = "".join(RANDOM.choice(parts) for _ in range(25))
+        assert counter.inside(word).tolist() == [size(word[:i]) for i in range(len(word) + 1)]
+    tracemalloc.start()
+    counts = counter.inside("".join(RANDOM.choice(WORDS) for _ in range(5000)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(counts) > 20_000 and peak < 50_000_000
+
+
 def test_similar_documents_equal_brute_force(spark, docs):
     copies = []
     for i in range(40):
