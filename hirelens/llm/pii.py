@@ -3,7 +3,7 @@
 E-mail and IP addresses, card and phone numbers are found by pattern. Terms that keep
 company with one of these in text after text disclose it even where it is cut out. How
 much term t discloses of entity e is their pointwise mutual information in the corpus over
-the information of e itself: 1 when t occurs only with e. Everything is native expressions.
+the information of e itself: near 1 when t occurs only with e. Everything is native expressions.
 """
 
 from __future__ import annotations
@@ -60,36 +60,47 @@ def pattern_spans(text: Column) -> dict[str, Column]:
     return {kind: passing(*parts) for kind, parts in checks.items()}
 
 
-def disclosing_terms(docs: DataFrame, reach: int = 80, min_contexts: int = 3, threshold: float = 0.9) -> DataFrame:
+def disclosing_terms(docs: DataFrame, reach: int = 80, threshold: float = 0.9) -> DataFrame:
     """Terms that reveal a protected entity, learned from all of ``docs``.
 
     A term is a word of four or more letters and digits within ``reach`` characters of an
-    entity found by pattern. With D documents, n(t) that hold the term, n(e) distinct
-    contexts of the entity and n(t, e) of them with the term, the disclosure is
-    log(D n(t, e) / (n(t) n(e))) / log(D / n(e)). Copies of a context count once.
+    entity found by pattern. All counts are of distinct texts, so copies change nothing: D
+    texts, n(t) that hold the term, n(e) the entity and n(t, e) the term near the entity.
+    With p = n(e) / D, the chance of the entity where the term stands is estimated as
+    q = (n(t, e) + p) / (n(t) + 1), as if one more text held the term and told nothing; few
+    texts thus count for less. The disclosure is log(q / p) / log(1 / p). An entity that is
+    in every text has nothing to disclose.
     Returns ``entity``, ``term`` (lower case) and ``disclosure`` for pairs with at least
-    ``min_contexts`` contexts and ``threshold``.
+    ``threshold``.
     """
-    texts = id_and_text(docs)
-    spans = texts.select("text", F.explode(F.concat(*pattern_spans(F.col("text")).values())).alias("span"))
+    texts = id_and_text(docs).select("text", F.xxhash64("text").alias("digest"))
+    copies = stored(texts.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "repeated-texts")
+    more = copies.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("more"))
+    size = texts.agg(F.count(F.lit(1)).alias("rows")).join(F.broadcast(more)).select((F.col("rows") - F.col("more")).alias("d"))
+    spans = texts.select("text", "digest", F.explode(F.concat(*pattern_spans(F.col("text")).values())).alias("span"))
     start, end = F.col("span.start"), F.col("span.end")
     first = F.greatest(start - reach, F.lit(0))
     before = F.regexp_replace(F.substring("text", first + 1, start - first), r"^\S+", "")
     after = F.regexp_replace(F.substring("text", end + 1, F.lit(reach)), r"\S+$", "")
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", before, after)), F.lit(TERM), F.lit(0))
-    contexts = spans.select(F.lower("span.value").alias("entity"), F.array_distinct(words).alias("terms")).distinct()
-    contexts = stored(contexts, "entity-contexts")
-    entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_e")).where(F.col("n_e") >= min_contexts)
-    pairs = stored(contexts.join(entities, "entity").select("entity", "n_e", F.explode("terms").alias("term"))
-                   .groupBy("entity", "n_e", "term").agg(F.count(F.lit(1)).alias("n_te"))
-                   .where(F.col("n_te") >= min_contexts), "entity-terms")
-    held = texts.select(F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    counts = held.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
-    size = texts.agg(F.count(F.lit(1)).alias("d"))
-    return (pairs.join(counts, "term").join(F.broadcast(size))
-            .withColumn("disclosure", F.log(F.col("d") * F.col("n_te") / (F.col("n_t") * F.col("n_e")))
-                        / F.log(F.col("d") / F.col("n_e")))
+    contexts = stored(spans.select(F.lower("span.value").alias("entity"), "digest", F.array_distinct(words).alias("terms"))
+                      .distinct(), "entity-contexts")
+    entities = contexts.select("entity", "digest").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_e"))
+    pairs = stored(contexts.select("entity", "digest", F.explode("terms").alias("term")).distinct()
+                   .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_te")), "entity-terms")
+    # Each of n copies counts 1 / n, so that no text has to move to be counted once.
+    held = (texts.join(copies, "digest", "left")
+            .select((1 / F.coalesce("copies", F.lit(1))).alias("share"), F.explode(F.array_distinct(
+                F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")))
+    counts = held.groupBy("term").agg(F.round(F.sum("share")).alias("n_t"))
+    # As p is at least 1 / D, common terms cannot reach the threshold with any entity.
+    telling = stored(pairs.groupBy("term").agg(F.max("n_te").alias("most")).join(counts, "term").join(F.broadcast(size))
+                     .where((F.col("most") + 1) / (F.col("n_t") + 1) >= F.pow("d", F.lit(threshold - 1)))
+                     .select("term", "n_t", "d"), "telling-terms")
+    p = F.col("n_e") / F.col("d")
+    q = (F.col("n_te") + p) / (F.col("n_t") + 1)
+    return (pairs.join(telling, "term").join(entities, "entity").where("n_e < d")
+            .withColumn("disclosure", F.log(q / p) / F.log(1 / p))
             .where(F.col("disclosure") >= threshold).select("entity", "term", "disclosure"))
 
 

@@ -152,6 +152,15 @@ def test_personal_data_and_revealing_terms(spark):
     assert "[email]" in clean[0] and "falconer" not in clean[0] and clean[50].startswith("é [ip] and 1.2.3.256, [card]")
 
 
+def test_terms_that_reveal_are_found_in_few_texts_and_among_copies(spark):
+    # Made-up addresses.
+    texts = [f"{prose(12)} falconer jo@mail.example {prose(12)}" for _ in range(3)] * 20
+    texts += [f"{prose(12)} kestrel al@mail.example {prose(12)}" for _ in range(2)] + [prose(40) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.entity, r.term) for r in pii.disclosing_terms(docs).collect()}
+    assert got == {("jo@mail.example", "falconer"), ("al@mail.example", "kestrel")}
+
+
 def test_languages_of_mixed_text(spark):
     english, german = "the cat and the other thing with that ", "der hund und die andere sache nicht auch "
     rows = [(i, text * 5, lang) for i in range(6) for text, lang in ((english, "en"), (german, "de"))]
