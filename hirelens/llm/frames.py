@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.session import new_run_dir, ship_package
@@ -36,19 +36,30 @@ def in_fold(doc_id, folds: int, fold: int):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, without the rows whose ``doc_id`` is in ``ids``; null matches null."""
-    gone = stored(ids.select(F.col("doc_id").cast("long").alias("doc_id")).distinct(), "removed-documents")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
+def row_key(doc_id="doc_id", text_sha256=None) -> Column:
+    """A 64-bit name of a row's id and text together; ids may be null or stand on several texts."""
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256) if text_sha256 is None else F.col(text_sha256)
+    return F.xxhash64(F.col(doc_id).cast("long"), digest)
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each ``doc_id`` that stands on several; only those rows move."""
-    again = stored(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"),
-                   "repeated-ids")
-    same = docs["doc_id"].eqNullSafe(again["doc_id"])
+def keyed(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` with their row key as ``doc_id``."""
+    return docs.select(row_key().alias("doc_id"), "text")
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` with all its columns, without the rows whose row key is in the ``doc_id`` of ``keys``."""
+    gone = stored(keys.select(F.col("doc_id").alias("removed_row_key")).distinct(), "removed-documents")
+    return docs.join(gone, row_key() == gone["removed_row_key"], "left_anti")
+
+
+def one_row_per_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of those that share both id and text; only repeated rows move."""
+    again = stored(docs.groupBy(row_key().alias("repeated_row_key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                   .select("repeated_row_key"), "repeated-rows")
+    same = row_key() == again["repeated_row_key"]
     return (docs.join(again, same, "left_anti")
-            .unionByName(docs.join(again, same, "left_semi").dropDuplicates(["doc_id"])))
+            .unionByName(docs.join(again, same).dropDuplicates(["repeated_row_key"]).drop("repeated_row_key")))
 
 
 def slices(frames, chars: int = 4_000_000):

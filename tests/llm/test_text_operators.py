@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.llm import byte_bpe, decontamination, exact_dedup, language_id, language_model, ngram_join, pii
+import corpus_pipeline
+from hirelens.llm import byte_bpe, decontamination, exact_dedup, frames, language_id, language_model, ngram_join, pii
 from hirelens.llm import substring_dedup, token_counts, toxicity
 
 RANDOM = random.Random(7)
@@ -218,6 +219,19 @@ def test_toxicity_grammar_and_learned_stems(spark):
     assert got == {i: int(i % 4 == 0) for i in got}
 
 
+def test_cleaning_keeps_other_texts_with_the_same_or_no_id(spark, tmp_path):
+    item, first, second, third = prose(30), prose(120), prose(120), prose(120)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    near = first.replace(first.split()[60], "changed")
+    rows = [(1, first), (None, first), (None, near), (None, second), (None, second), (2, third), (2, prose(90)),
+            (2, f"{prose(20)}. {item}"), (None, item), (3, None), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("more", F.lit(1))
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.drop_contaminated):
+        docs = frames.stored(stage(spark, docs, str(tmp_path)), "cleaned")
+    want = [rows[i] for i in (0, 3, 5, 6, 9, 10)]
+    assert sorted(map(str, want)) == sorted(str((r.doc_id, r.text)) for r in docs.collect())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels, items = (spark.createDataFrame([], s) for s in ("doc_id long, toxic int", "item_id long, text string"))
