@@ -151,8 +151,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             scores, sizes, begins = own.word_scores(frame["text"])
             path = own.paths(scores, begins)
             names, shares, spans = [], [], []
-            for a, b in zip(begins[:-1], begins[1:]):
-                by = np.bincount(path[a:b], sizes[a:b], len(own.languages))
+            for a, b, lettered in zip(begins[:-1], begins[1:], frame["lettered"]):
+                by = np.bincount(path[a:b], sizes[a:b], len(own.languages)) * lettered
                 top = int(by.argmax())
                 names.append(own.languages[top] if by[top] else "und")
                 shares.append(by[top] / by.sum() if by[top] else 0.0)
@@ -161,5 +161,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 spans.append([f"{own.languages[path[a + i]]}:{i}:{j - i}" for i, j in zip(edges, edges[1:])])
             yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": names, "score": shares, "spans": spans})
 
-    return with_workers(id_and_text(docs)).mapInPandas(
+    # Dashes, curly quotes and emoji begin with the same bytes as some letters.
+    texts = id_and_text(docs).withColumn("lettered", F.col("text").rlike(r"\p{L}"))
+    return with_workers(texts).mapInPandas(
         label, "doc_id long, lang_pred string, score double, spans array<string>")

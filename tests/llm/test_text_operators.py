@@ -166,9 +166,10 @@ def test_languages_of_mixed_text(spark):
     english, german = "the cat and the other thing with that ", "der hund und die andere sache nicht auch "
     rows = [(i, text * 5, lang) for i in range(6) for text, lang in ((english, "en"), (german, "de"))]
     model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    texts = spark.createDataFrame([(1, english), (2, german * 2 + english), (3, None), (4, "123 !")], "doc_id long, text string")
+    texts = spark.createDataFrame([(1, english), (2, german * 2 + english), (3, None), (4, "123 !"),
+                                   (5, "“7” — 8… 😀")], "doc_id long, text string")
     got = {r.doc_id: r for r in language_id.identify_languages(texts, model).collect()}
-    assert [got[i].lang_pred for i in (1, 2, 3, 4)] == ["en", "de", "und", "und"]
+    assert [got[i].lang_pred for i in (1, 2, 3, 4, 5)] == ["en", "de", "und", "und", "und"]
     assert [s.split(":")[0] for s in got[2].spans] == ["de", "en"]
 
 
