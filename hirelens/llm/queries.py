@@ -11,10 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import byte_bpe, decontamination, exact_dedup, language_id, language_model, ngram_join, pii
-from hirelens.llm import substring_dedup, token_counts, toxicity
+from hirelens.llm import byte_bpe, decontamination, exact_dedup, filter_audit, language_id, language_model
+from hirelens.llm import ngram_join, pii, substring_dedup, token_counts, toxicity, url_filter
 from hirelens.llm.frames import in_fold
 
+#: Hosts and paths of URLs that are blocked or allowed; the longest that fits decides.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
@@ -89,3 +92,15 @@ def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, labels.where(~in_fold("doc_id", 5, 0)))
     return toxicity.toxicity_scores(docs, model).select(
         "doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", "predicted")
+
+
+def audit_filters(spark: SparkSession, base: str) -> DataFrame:
+    """Per source, what each of five text filters removes at each place of every order."""
+    counts = filter_audit.failure_counts(_table(spark, base, "documents"), _table(spark, base, "labels"))
+    return filter_audit.filter_interactions(counts, "ABCDE")
+
+
+def judge_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page may be used by its URL, and the rule that decides."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_table(spark, base, "pages"), rules)
