@@ -65,6 +65,24 @@ def sticky_arms(views: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return dedupe_views(views).join(first, "visitor_ip", "inner")
 
 
+def exposures_of(views: DataFrame, firsts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One exposure per distinct view, in the arm drawn for its visitor's first view.
+
+    ``firsts`` has ``visitor_ip`` and ``first_view_id``. ``is_first`` marks that view.
+    """
+    arms = firsts.select("visitor_ip", "first_view_id",
+                         arm_of_draw(arm_draw(seed, F.col("first_view_id"))).alias("treatment_group"))
+    return (dedupe_views(views).join(arms, "visitor_ip")
+            .select("view_id", "visitor_ip", "ts", survey_id(seed, F.col("view_id")).alias("survey_id"),
+                    "treatment_group", F.col("referrer").alias("post_url"), F.col("page_url").alias("job_ad_url"),
+                    (F.col("view_id") == F.col("first_view_id")).alias("is_first")))
+
+
+def logged_exposures(views: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """What the exposure stream logs for these views: visitors keep the arm of the view that arrived first."""
+    return exposures_of(views, first_views(views, ("received_at", "view_id")), seed)
+
+
 def resolve_treatments(exposures: DataFrame, treatments: DataFrame) -> DataFrame:
     """The element each exposure shows; ``missing`` when its arm has no row."""
     t = treatments.select(F.col("treatment_group").alias("_arm"), "element_id", "text", "boxed")

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import audit as audit_ops
-from hirelens.operators import enrich, experiment, history, reports, screen, search, views
+from hirelens.operators import effects, enrich, experiment, history, reports, screen, search, views
 from hirelens.operators.upsert import (POSTING_COLUMNS, SNAPSHOT_COLUMNS, current_postings,
                                        current_snapshots, merge_postings, merge_snapshots)
 from hirelens.plans import audit as audit_plan
 from hirelens.plans import ingest
 from hirelens.session import new_run_dir
+from hirelens.sources import boards
 from hirelens.sources.posts import blank_links_to_null as blank_footnotes
 from hirelens.sources.posts import listing_quarantine as quarantine
 from hirelens.sources.posts import read_site_posts as site_posts
@@ -44,6 +45,13 @@ def _qualified(spark, base):
 
 # Adverts and snapshots -------------------------------------------------------
 
+def read_postings(spark: SparkSession, base: str) -> DataFrame:
+    """Typed adverts of the boards' latest export files; unreadable lines are stored apart with the reason."""
+    exports = _t(spark, base, "board_exports")
+    boards.unreadable_records(exports).write.parquet(new_run_dir(spark, "unreadable_records"))
+    return boards.read_postings(exports)
+
+
 def upsert_postings(spark: SparkSession, base: str) -> DataFrame:
     """Merge all scrapes into a fresh current-advert table, rerun the merge, return it."""
     root = new_run_dir(spark, "current_postings")
@@ -406,6 +414,18 @@ def orphan_views(spark, base):
     return views.orphan_views(_t(spark, base, "page_views"), _t(spark, base, "post_pages"))
 
 
+def exposure_conversion(spark, base):
+    """Per arm: exposures, visitors and those that led to an apply click."""
+    return effects.exposure_conversion(experiment.logged_exposures(_t(spark, base, "page_views")),
+                                       _t(spark, base, "apply_clicks"))
+
+
+def treatment_effects(spark, base):
+    """Per treatment: its effect on apply clicks over the control arm, with standard error and interval."""
+    return effects.treatment_effects(experiment.logged_exposures(_t(spark, base, "page_views")),
+                                     _t(spark, base, "apply_clicks"))
+
+
 # Duplicates and clusters -------------------------------------------------------
 
 def near_duplicate_descriptions(spark, base):
@@ -431,24 +451,26 @@ def _run_twice(start):
             raise query.exception()
 
 
-def stream_exposures(spark, base):
-    """Run the exposure stream to the end of the table, restart it, and return the exposures."""
+def _exposure_streams(spark, base):
+    """The folder of the exposure tables after running their streams and restarting them."""
     from hirelens.sources.tables import stream_table
-    from hirelens.streaming import exposures as ex
+    from hirelens.streaming.exposures import run_exposure_streams
     out = new_run_dir(spark, "exposure_stream")
-    _run_twice(lambda: ex.start_exposure_stream(stream_table(spark, base, "page_views"),
-                                                f"{out}/tables", f"{out}/checkpoint"))
-    return ex.read_exposures(spark, f"{out}/tables")
+    for _ in range(2):
+        run_exposure_streams(stream_table(spark, base, "page_views"), f"{out}/tables", f"{out}/checkpoint")
+    return f"{out}/tables"
+
+
+def stream_exposures(spark, base):
+    """Run the exposure streams to the end of the table, restart them, and return the exposures."""
+    from hirelens.streaming.exposures import read_exposures
+    return read_exposures(spark, _exposure_streams(spark, base))
 
 
 def daily_exposures_stream(spark, base):
-    """Run the exposure stream and return daily views and new visitors per arm."""
-    from hirelens.sources.tables import stream_table
-    from hirelens.streaming import exposures as ex
-    out = new_run_dir(spark, "exposure_stream")
-    _run_twice(lambda: ex.start_exposure_stream(stream_table(spark, base, "page_views"),
-                                                f"{out}/tables", f"{out}/checkpoint"))
-    return ex.read_daily_counts(spark, f"{out}/tables")
+    """Run the exposure streams and return daily views and new visitors per arm."""
+    from hirelens.streaming.exposures import read_daily_counts
+    return read_daily_counts(spark, _exposure_streams(spark, base))
 
 
 def hourly_view_counts_stream(spark, base):
@@ -465,3 +487,9 @@ def soft_404_classifier(spark, base):
     """Train on model-scored pages and predict soft 404s for pages without a usable score."""
     from hirelens.operators.classifier import soft_404_classifier as classify
     return classify(_snapshots(spark, base), _t(spark, base, "model_calls"))
+
+
+def soft_404_agreement(spark, base):
+    """Per hiring host: how often the classifier agrees with model scores made after it was trained."""
+    from hirelens.operators.classifier import soft_404_agreement as agreement
+    return agreement(_t(spark, base, "page_fetches"), _t(spark, base, "model_calls"), ingest.TRAINING_CUT)

@@ -105,6 +105,30 @@ qual AS (
   WHERE f.matched IS NOT NULL
 )"""
 
+_RECORD_TEXT = ["job_url", "job_url_direct", "title", "company", "location", "job_type", "interval", "currency",
+                "description", "company_url"]
+
+
+def _record(key: str) -> str:
+    return f"CASE WHEN json_type(r, '$.{key}') = 'VARCHAR' THEN r->>'$.{key}' END"
+
+
+def _amount(key: str) -> str:
+    return (f"CASE WHEN json_type(r, '$.{key}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') OR regexp_full_match({_record(key)}, "
+            f"'[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(r->>'$.{key}' AS DOUBLE) END AS {key}")
+
+
+READ_POSTINGS = f"""
+WITH valid AS (SELECT * EXCLUDE (record), CASE WHEN json_valid(record) THEN record::JSON END AS r FROM board_exports),
+objects AS (SELECT * FROM valid WHERE json_type(r) = 'OBJECT' AND {_record('id')} <> '')
+SELECT record_id, site, exported_at, {_record('id')} AS id,
+       {', '.join(f'{_record(c)} AS {c}' for c in _RECORD_TEXT[:5])},
+       CASE WHEN regexp_full_match({_record('date_posted')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_CAST({_record('date_posted')} AS DATE) END AS date_posted, {_record('job_type')} AS job_type,
+       CASE WHEN json_type(r, '$.is_remote') = 'BOOLEAN' THEN (r->>'$.is_remote')::BOOLEAN END AS is_remote,
+       {_amount('min_amount')}, {_amount('max_amount')}, {', '.join(f'{_record(c)} AS {c}' for c in _RECORD_TEXT[6:])}
+FROM objects"""
+
 UPSERT_POSTINGS = f"""
 WITH {CURRENT_POSTINGS_CTE}
 SELECT id, site, job_url, job_url_direct, title, company, location, date_posted, job_type,
@@ -601,6 +625,17 @@ SELECT {_utc_date('ts')} AS day, treatment_group, count(*) AS views,
        count(*) FILTER (WHERE is_first) AS new_visitors
 FROM exposed GROUP BY 1, 2"""
 
+EXPOSURE_CONVERSION = f"""
+WITH {_ARRIVAL_CTE},
+hits AS (SELECT view_id, count(DISTINCT click_id) AS clicks FROM apply_clicks GROUP BY 1)
+SELECT a::INT AS treatment_group, count(e.view_id) AS exposures, coalesce(sum(h.clicks), 0)::BIGINT AS clicks,
+       count(h.clicks) AS clicked, count(DISTINCT visitor_ip) AS visitors,
+       count(DISTINCT visitor_ip) FILTER (WHERE h.clicks > 0) AS visitors_clicked,
+       count(h.clicks) / nullif(count(e.view_id), 0) AS exposure_rate,
+       count(DISTINCT visitor_ip) FILTER (WHERE h.clicks > 0) / nullif(count(DISTINCT visitor_ip), 0) AS visitor_rate
+FROM range(5) r(a) LEFT JOIN exposed e ON e.treatment_group = a LEFT JOIN hits h USING (view_id)
+GROUP BY 1"""
+
 HOURLY_VIEW_COUNTS_STREAM = f"""
 SELECT time_bucket(INTERVAL '1 hour', ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
        {_canonical('page_url')} AS page, count(DISTINCT view_id) AS views
@@ -795,6 +830,7 @@ SELECT export_name, id, site, nullif(title, '') AS title, nullif(company, '') AS
 FROM enr"""
 
 BY_QUERY = {
+    "read_postings": READ_POSTINGS,
     "upsert_postings": UPSERT_POSTINGS,
     "upsert_page_snapshots": UPSERT_PAGE_SNAPSHOTS,
     "with_direct_link": WITH_DIRECT_LINK,
@@ -843,6 +879,7 @@ BY_QUERY = {
     "views_by_post_and_arm": VIEWS_BY_POST_AND_ARM,
     "referrer_board_breakdown": REFERRER_BOARD_BREAKDOWN,
     "orphan_views": ORPHAN_VIEWS,
+    "exposure_conversion": EXPOSURE_CONVERSION,
     "stream_exposures": STREAM_EXPOSURES,
     "daily_exposures_stream": DAILY_EXPOSURES_STREAM,
     "hourly_view_counts_stream": HOURLY_VIEW_COUNTS_STREAM,

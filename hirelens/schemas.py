@@ -48,6 +48,15 @@ DRAFT_RECEIPTS = _schema(("receipt_id", _L), ("posting_id", _S), ("sent_at", _TS
 STATUS_UPDATES = _schema(("update_id", _L), ("post_id", _L), ("sent_at", _TS),
                          ("http_status", _I), ("body", _S))
 
+APPLY_CLICKS = _schema(("click_id", _L), ("view_id", _L), ("clicked_at", _TS), ("visitor_ip", _S),
+                       ("page_url", _S))
+
+BOARD_EXPORTS = _schema(("record_id", _L), ("site", _S), ("exported_at", _TS), ("record", _S))
+
+PAGE_RESPONSES = _schema(("url", _S), ("status_code", _I), ("html", _S), ("error", _S))
+
+MODEL_REPLIES = _schema(("reply_id", _L), ("task", _S), ("subject", _S), ("reply", _S), ("error", _S))
+
 TABLES = {
     "job_searches": JOB_SEARCHES,
     "job_postings": JOB_POSTINGS,
@@ -59,4 +68,8 @@ TABLES = {
     "treatments": TREATMENTS,
     "draft_receipts": DRAFT_RECEIPTS,
     "status_updates": STATUS_UPDATES,
+    "apply_clicks": APPLY_CLICKS,
+    "board_exports": BOARD_EXPORTS,
+    "page_responses": PAGE_RESPONSES,
+    "model_replies": MODEL_REPLIES,
 }

@@ -13,24 +13,27 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.jsontext import allow_repeated_keys, json_value, kind_of
 from hirelens.functions.timeutil import utc_date
 
 POST_COLUMNS = ["post_id", "status", "link", "title", "footnote", "posted_at"]
 
 
-def listing_reason(http_status: Column, body: Column) -> Column:
-    """Why a listing response yields no posts, or null when it is a JSON array."""
-    parsed = F.try_parse_json(body)
-    kind = F.schema_of_variant(parsed)
-    return (F.when(http_status.isNull() | (http_status != 200), F.lit("http_status"))
-            .when(parsed.isNull(), F.lit("not_json"))
-            .when(~kind.startswith("ARRAY"), F.lit("not_array")))
+def _parsed(pages: DataFrame) -> DataFrame:
+    """``pages`` with the parsed ``value`` of their body and the ``reason`` why it yields no posts, if any."""
+    allow_repeated_keys(pages.sparkSession)
+    answered = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    return (pages.withColumn("value", F.when(answered, json_value(F.col("body"))))
+            .withColumn("reason", F.when(~answered, "http_status").when(F.col("value").isNull(), "not_json")
+                        .when(~kind_of(F.col("value")).startswith("ARRAY"), "not_array")))
 
 
 def listing_quarantine(pages: DataFrame) -> DataFrame:
-    """Listing responses that are not a usable JSON array, with the reason."""
-    return (pages.withColumn("reason", listing_reason(F.col("http_status"), F.col("body")))
-            .where(F.col("reason").isNotNull())
+    """Listing responses that are not a usable JSON array, with the reason.
+
+    A body with text after its JSON value does not parse; one that repeats a key does.
+    """
+    return (_parsed(pages).where(F.col("reason").isNotNull())
             .select("request_id", "status_param", "page", "http_status", "reason"))
 
 
@@ -40,8 +43,8 @@ def listed_posts(pages: DataFrame) -> DataFrame:
     Adds ``listed_on`` (UTC date of the request) to the request columns. The
     post's ``date`` is local text without an offset and is read as UTC.
     """
-    usable = pages.where(listing_reason(F.col("http_status"), F.col("body")).isNull())
-    elements = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+    usable = _parsed(pages).where(F.col("reason").isNull())
+    elements = F.try_variant_get("value", "$", "array<variant>")
     exploded = usable.select("request_id", "requested_at", "status_param", "page",
                              utc_date(F.col("requested_at")).alias("listed_on"),
                              F.explode(elements).alias("_e"))

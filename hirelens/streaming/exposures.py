@@ -1,98 +1,84 @@
 """Exposure logging as page views arrive, sticky per visitor across restarts.
 
-The stream drops repeated beacons with Spark's state store (keyed by view id)
-and hands each micro-batch to ``foreachBatch``. Per batch:
-
-1. each visitor's first-arriving view in the batch is found with an aggregate,
-   so an address sending a third of all views is combined map-side;
-2. visitors not already in the visitor-arm table get the arm drawn for that
-   view, and are added to the table as this batch's partition;
-3. every view of the batch joins its visitor's arm and is appended to the
-   exposure table as this batch's partition;
-4. daily counts of views and new visitors per arm are appended likewise.
-
-Partitions are named by batch id and overwritten on a retry, and the stream's
-checkpoint records which batches committed, so a restart neither loses nor
-repeats views.
+A visitor keeps the arm drawn for their first-arriving view. Files may land in any order, so
+a view that arrived earlier can be read later and change the arm of views already logged. Two streams read the same
+views:
+
+- the **view stream** drops repeated beacons and appends each view once to the exposure log;
+- the **arm stream** keeps each visitor's first view in Spark's state store, as the minimum of
+  (arrival, view id), and appends the visitors of each micro-batch whose first view it has just learned or corrected.
+
+A minimum does not depend on the order of its input and is combined before the shuffle, so an
+address with a third of all views is one row per task. Readers join the log with the latest first views, which corrects
+earlier exposures without rewriting them. Both streams continue from their checkpoints. The view log is an
+exactly-once file sink, and a repeated minimum changes nothing, so a restart neither loses nor repeats views.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from hirelens.functions.hashing import arm_draw, arm_of_draw, survey_id
 from hirelens.functions.timeutil import utc_date
-from hirelens.operators.experiment import DEFAULT_SEED
+from hirelens.operators.experiment import DEFAULT_SEED, exposures_of
+from hirelens.schemas import PAGE_VIEWS
 
-BATCH = "batch_id"
+VIEW_COLUMNS = ["view_id", "ts", "visitor_ip", "referrer", "page_url"]
 EXPOSURE_COLUMNS = ["view_id", "visitor_ip", "ts", "survey_id", "treatment_group",
                     "post_url", "job_ad_url"]
 
 
-def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
-    except AnalysisException:
-        return None
-
-
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
-
-
-def process_batch(views: DataFrame, batch_id: int, out_dir: str, seed: int = DEFAULT_SEED) -> None:
-    """Assign arms to one micro-batch of distinct views and append its outputs."""
-    spark = views.sparkSession
-    arms_path, exp_path, daily_path = (f"{out_dir}/visitor_arms", f"{out_dir}/exposures",
-                                       f"{out_dir}/daily_counts")
-    views = views.select("view_id", "ts", "received_at", "visitor_ip", "referrer", "page_url") \
-        .persist()
-    firsts = (views.groupBy("visitor_ip")
-              .agg(F.min(F.struct("received_at", "view_id")).alias("_f"))
-              .select("visitor_ip", F.col("_f.view_id").alias("first_view_id")))
-    prior = _read_before(spark, arms_path, batch_id)
-    fresh = firsts if prior is None else firsts.join(prior.select("visitor_ip"), "visitor_ip", "left_anti")
-    fresh = fresh.withColumn("treatment_group", arm_of_draw(arm_draw(seed, F.col("first_view_id"))))
-    _write_partition(fresh, arms_path, batch_id)
-    arms = spark.read.parquet(arms_path).where(F.col(BATCH) <= batch_id) \
-        .select("visitor_ip", "first_view_id", "treatment_group")
-    exposures = (views.join(arms, "visitor_ip")
-                 .select("view_id", "visitor_ip", "ts",
-                         survey_id(seed, F.col("view_id")).alias("survey_id"),
-                         "treatment_group", F.col("referrer").alias("post_url"),
-                         F.col("page_url").alias("job_ad_url"),
-                         (F.col("view_id") == F.col("first_view_id")).alias("is_first")))
-    _write_partition(exposures, exp_path, batch_id)
-    written = spark.read.parquet(f"{exp_path}/{BATCH}={batch_id}")
-    daily = (written.groupBy(utc_date(F.col("ts")).alias("day"), "treatment_group")
-             .agg(F.count("*").alias("views"), F.count_if("is_first").alias("new_visitors")))
-    _write_partition(daily, daily_path, batch_id)
-    views.unpersist()
-
-
-def start_exposure_stream(views: DataFrame, out_dir: str, checkpoint: str,
-                          seed: int = DEFAULT_SEED, available_now: bool = True,
-                          processing_time: str | None = None) -> StreamingQuery:
-    """Start the exposure stream over a streaming DataFrame of page views."""
-    deduped = views.dropDuplicates(["view_id"])
-    writer = (deduped.writeStream
-              .foreachBatch(lambda df, bid: process_batch(df, bid, out_dir, seed))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now or not processing_time \
+def _trigger(writer, available_now: bool, processing_time: str | None):
+    return writer.trigger(availableNow=True) if available_now or not processing_time \
         else writer.trigger(processingTime=processing_time)
-    return writer.start()
 
 
-def read_exposures(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Exposures appended so far, one row per view."""
-    return spark.read.parquet(f"{out_dir}/exposures").select(*EXPOSURE_COLUMNS)
+def start_view_stream(views: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Append each distinct view to the log under ``out_dir``."""
+    writer = (views.dropDuplicates(["view_id"]).select(*VIEW_COLUMNS).writeStream.format("parquet")
+              .option("path", f"{out_dir}/views").option("checkpointLocation", f"{checkpoint}/views"))
+    return _trigger(writer, available_now, processing_time).start()
 
 
-def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Daily views and new visitors per arm, summed over all batches so far."""
-    return (spark.read.parquet(f"{out_dir}/daily_counts")
-            .groupBy("day", "treatment_group")
-            .agg(F.sum("views").alias("views"), F.sum("new_visitors").alias("new_visitors")))
+def start_arm_stream(views: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                     processing_time: str | None = None) -> StreamingQuery:
+    """Keep each visitor's first view in the state store and log it whenever a batch has views of the visitor."""
+    firsts = views.groupBy("visitor_ip").agg(F.min(F.struct("received_at", "view_id")).alias("first"))
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/first_views/batch_id={batch_id}")
+
+    writer = (firsts.writeStream.outputMode("update").foreachBatch(log)
+              .option("checkpointLocation", f"{checkpoint}/first_views"))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def run_exposure_streams(views: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Run both streams over all views landed so far and wait until they are done."""
+    for query in [start(views, out_dir, checkpoint) for start in (start_view_stream, start_arm_stream)]:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def _exposures(spark: SparkSession, out_dir: str, seed: int) -> DataFrame:
+    first = "struct<received_at: timestamp, view_id: bigint>"
+    firsts = (spark.read.schema(f"visitor_ip string, first {first}").parquet(f"{out_dir}/first_views")
+              .groupBy("visitor_ip").agg(F.min("first").alias("first"))
+              .select("visitor_ip", F.col("first.view_id").alias("first_view_id")))
+    logged = spark.read.schema(StructType([PAGE_VIEWS[c] for c in VIEW_COLUMNS])).parquet(f"{out_dir}/views")
+    return exposures_of(logged, firsts, seed)
+
+
+def read_exposures(spark: SparkSession, out_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exposures logged so far, one row per view, in the arms known by now."""
+    return _exposures(spark, out_dir, seed).select(*EXPOSURE_COLUMNS)
+
+
+def read_daily_counts(spark: SparkSession, out_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Daily views and new visitors per arm so far."""
+    return (_exposures(spark, out_dir, seed).groupBy(utc_date(F.col("ts")).alias("day"), "treatment_group")
+            .agg(F.count(F.lit(1)).alias("views"), F.count_if("is_first").alias("new_visitors")))
