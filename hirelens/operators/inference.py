@@ -11,12 +11,14 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelens.functions.text import strip_ws
 from hirelens.session import ship_package
 from hirelens.operators.audit import score_of
 from hirelens.operators.enrich import DEFAULT_REPLACEMENT
@@ -85,6 +87,13 @@ def call_model(prompts: DataFrame, make_client: ClientFactory, task: str, model:
                                CALL_SCHEMA)
 
 
+def soft_404_prompts(pages: DataFrame) -> DataFrame:
+    """A prompt for each distinct page (``url, html``) that has HTML."""
+    distinct = pages.where(F.col("html").isNotNull()).dropDuplicates(["url"])
+    return distinct.select(F.col("url").alias("subject"), F.lit(SOFT_404_SYSTEM).alias("system"),
+                           F.concat(F.lit("Page HTML:\n"), F.col("html")).alias("user"))
+
+
 def score_soft_404(pages: DataFrame, make_client: ClientFactory, model: str,
                    retries: int = 2, partitions: int | None = None) -> DataFrame:
     """Score each distinct page (``url, html``) for looking like a soft 404.
@@ -92,10 +101,7 @@ def score_soft_404(pages: DataFrame, make_client: ClientFactory, model: str,
     Pages without HTML are not sent and get a null score. Returns the call
     columns plus ``prob_soft_404`` parsed from the reply.
     """
-    distinct = pages.where(F.col("html").isNotNull()).dropDuplicates(["url"])
-    prompts = distinct.select(F.col("url").alias("subject"), F.lit(SOFT_404_SYSTEM).alias("system"),
-                              F.concat(F.lit("Page HTML:\n"), F.col("html")).alias("user"))
-    calls = call_model(prompts, make_client, "soft_404", model, retries, partitions=partitions)
+    calls = call_model(soft_404_prompts(pages), make_client, "soft_404", model, retries, partitions=partitions)
     unsent = (pages.groupBy("url").agg(F.count("html").alias("_n")).where("_n = 0")
               .select(F.col("url").alias("subject"), F.lit("soft_404").alias("task"), F.lit(model).alias("model")))
     return (calls.unionByName(unsent, allowMissingColumns=True)
@@ -109,6 +115,38 @@ def rewrite_prompt() -> Column:
                     F.lit("\nDescription:\n"), F.coalesce(F.col("description"), F.lit("")))
 
 
+def rewrite_prompts(adverts: DataFrame, treatments: DataFrame) -> DataFrame:
+    """A prompt for each distinct advert, with the treatment block that the model must place."""
+    from hirelens.operators.enrich import treatment_block
+    return adverts.dropDuplicates(["id"]).select(
+        F.col("id").alias("subject"), F.concat(F.lit(REWRITE_SYSTEM), treatment_block(treatments)).alias("system"),
+        rewrite_prompt().alias("user"))
+
+
+def check_rewrites(adverts: DataFrame, replies: DataFrame, element_ids: list[str]) -> DataFrame:
+    """``adverts`` with the model's ``body`` and the ``reason`` why it cannot be used, null if it can.
+
+    Surrounding whitespace and a code fence are removed. A usable body has each element once and does not name the company,
+    whatever the case. Reasons: no_answer, failed, elements, names_company.
+    """
+    text = strip_ws(F.col("reply"))
+    inner = F.regexp_replace(F.regexp_replace(text, r"^```[^\n]*(\n|\z)", ""), r"```\z", "")
+    body = F.when(text.startswith("```"), strip_ws(inner)).otherwise(text)
+    answered = (adverts.join(replies.select(F.col("subject").alias("id"), "reply", F.col("error").alias("reply_error"),
+                                            F.lit(True).alias("answered")), "id", "left").withColumn("body", body))
+
+    def times(element_id: str) -> Column:
+        mark = f'id="{element_id}"'
+        return (F.length("body") - F.length(F.replace("body", F.lit(mark), F.lit("")))) / len(mark)
+
+    complete = reduce(lambda a, b: a & b, [times(e) == 1 for e in element_ids])
+    named = (F.col("company") != "") & F.lower("body").contains(F.lower("company"))
+    return (answered.withColumn("reason", F.when(F.col("answered").isNull(), "no_answer")
+                                .when(F.col("reply_error").isNotNull() | F.col("body").isNull(), "failed")
+                                .when(~complete, "elements").when(named, "names_company"))
+            .drop("answered"))
+
+
 def rewrite_descriptions(adverts: DataFrame, treatments: DataFrame, make_client: ClientFactory,
                          model: str, retries: int = 2, partitions: int | None = None) -> DataFrame:
     """Have the model rewrite each advert; ``job_html`` is its first reply.
@@ -116,11 +154,5 @@ def rewrite_descriptions(adverts: DataFrame, treatments: DataFrame, make_client:
     The treatment block the model must place is rendered from ``treatments``.
     Returns the call columns plus ``id`` and ``job_html``.
     """
-    from hirelens.operators.enrich import treatment_block
-    block = treatment_block(treatments)
-    prompts = adverts.dropDuplicates(["id"]).select(
-        F.col("id").alias("subject"),
-        F.concat(F.lit(REWRITE_SYSTEM), block).alias("system"),
-        rewrite_prompt().alias("user"))
-    calls = call_model(prompts, make_client, "rewrite", model, retries, partitions=partitions)
+    calls = call_model(rewrite_prompts(adverts, treatments), make_client, "rewrite", model, retries, partitions=partitions)
     return calls.withColumn("id", F.col("subject")).withColumn("job_html", F.col("reply"))

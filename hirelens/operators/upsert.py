@@ -22,13 +22,18 @@ SNAPSHOT_COLUMNS = ["url", "fetch_id", "fetched_at", "status_code", "html", "err
                     "fetch_count", "first_fetched_at"]
 
 
-def current_postings(scrapes: DataFrame) -> DataFrame:
+def current_postings(scrapes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest scrape per advert id, with ``first_scraped_at`` and ``scrape_count``.
 
+    With ``columns``, only the id and these columns of the latest scrape are read and returned.
+
     Rows equal in (id, scraped_at) are copies, so any of them may stand for the
     latest scrape. The reduction is an aggregate, so rows of one id are combined
     map-side before the shuffle and a heavily re-scraped id stays cheap.
     """
+    if columns is not None:
+        return (scrapes.groupBy("id").agg(F.max_by(F.struct(*columns), "scraped_at").alias("_latest"))
+                .select("id", "_latest.*"))
     payload = [c for c in POSTING_COLUMNS if c != "id"]
     return (
         scrapes.groupBy("id")
@@ -40,15 +45,20 @@ def current_postings(scrapes: DataFrame) -> DataFrame:
     )
 
 
-def current_snapshots(fetches: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def current_snapshots(fetches: DataFrame, as_of: datetime | None = None,
+                      columns: list[str] | None = None) -> DataFrame:
     """Latest fetch per URL (by fetched_at, then fetch_id), exact URL text.
 
     ``fetch_count`` counts distinct fetch ids and ``first_fetched_at`` is the
-    earliest fetch. With ``as_of``, only fetches at or before it are used.
+    earliest fetch. With ``as_of``, only fetches at or before it are used; with ``columns``, only
+    the URL and these columns of the latest fetch are read and returned.
     Repeated log lines share a fetch id and count once.
     """
     if as_of is not None:
         fetches = fetches.where(F.col("fetched_at") <= utc_ts(as_of))
+    if columns is not None:
+        return (fetches.groupBy("url").agg(F.max_by(F.struct(*columns), F.struct("fetched_at", "fetch_id")).alias("_latest"))
+                .select("url", "_latest.*"))
     payload = ["fetch_id", "fetched_at", "status_code", "html", "error"]
     return (
         fetches.groupBy("url")

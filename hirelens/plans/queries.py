@@ -22,6 +22,7 @@ from hirelens.sources import boards
 from hirelens.sources.posts import blank_links_to_null as blank_footnotes
 from hirelens.sources.posts import listing_quarantine as quarantine
 from hirelens.sources.posts import read_site_posts as site_posts
+from hirelens.sources.recorded import recorded_pages, recorded_replies
 from hirelens.sources.tables import read_table
 
 RUN_TS = ingest.RUN_TS
@@ -217,6 +218,21 @@ def ingest_adverts_to_drafts(spark, base):
     return drafts.select(*ingest.DRAFT_COLUMNS)
 
 
+def draft_model_rewrites(spark, base):
+    """Drafts with the model's recorded rewrite of each advert, or the rule-based text where it is unusable."""
+    drafts = ingest.draft_model_rewrites(
+        spark, new_run_dir(spark, "rewrites"), _t(spark, base, "job_searches"), _t(spark, base, "job_postings"),
+        _t(spark, base, "page_fetches"), _t(spark, base, "treatments"), _t(spark, base, "draft_receipts"),
+        recorded_replies(_t(spark, base, "model_replies"), "rewrite"))
+    return drafts.drop("payload")
+
+
+def screen_new_links(spark, base):
+    """Links of current adverts that were never fetched, with their recorded answer and whether the page qualifies."""
+    return ingest.screen_new_links(spark, new_run_dir(spark, "fetch_log"), _t(spark, base, "job_postings"),
+                                   _t(spark, base, "page_fetches"), recorded_pages(_t(spark, base, "page_responses"), RUN_TS))
+
+
 def export_search_results(spark, base):
     """Write qualified adverts as CSV per export name and return the rows read back."""
     out = new_run_dir(spark, "export")
@@ -274,8 +290,8 @@ def select_expired(spark, base):
 
 
 def retire_expired_posts(spark, base):
-    """Per invalid post: whether setting it private succeeded, failed or is pending."""
-    return audit_plan.retire_expired_posts(_audit(spark, base), _t(spark, base, "status_updates"))
+    """Per post that the stored audit marks invalid: whether setting it private succeeded, failed or is pending."""
+    return audit_plan.retire_expired_posts(audit_published_posts(spark, base), _t(spark, base, "status_updates"))
 
 
 def repeated_footnotes(spark, base):

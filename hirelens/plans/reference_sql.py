@@ -829,7 +829,35 @@ SELECT export_name, id, site, nullif(title, '') AS title, nullif(company, '') AS
        nullif(original_html, '') AS original_html, job_html, jsonld_script
 FROM enr"""
 
+SCREEN_NEW_LINKS = f"""
+WITH {CURRENT_POSTINGS_CTE},
+links AS (SELECT job_url_direct AS url, count(*) AS adverts FROM cur
+          WHERE job_url_direct IS NOT NULL AND job_url_direct NOT IN (SELECT url FROM page_fetches) GROUP BY 1),
+snap AS (SELECT l.url, l.adverts, r.status_code, r.html,
+                CASE WHEN r.url IS NULL THEN 'no recorded answer' ELSE r.error END AS error
+         FROM links l LEFT JOIN page_responses r ON r.url = l.url),
+{FLAGS_CTE}
+SELECT s.*, CASE WHEN matched IS NULL THEN 0 ELSE 1 END AS qualifications, matched FROM snap s JOIN flags USING (url)"""
+
+DRAFT_MODEL_REWRITES = f"""
+WITH {_INGEST_CTE},
+replies AS (SELECT subject, CASE WHEN error IS NULL THEN {_strip('reply')} END AS t FROM model_replies WHERE task = 'rewrite'
+            QUALIFY row_number() OVER (PARTITION BY subject ORDER BY reply_id) = 1),
+bodies AS (SELECT subject, CASE WHEN starts_with(t, '```') THEN
+             {_strip(r"regexp_replace(regexp_replace(t, '^[^\n]*(\n|$)', ''), '```$', '')")} ELSE t END AS body FROM replies),
+checked AS (
+  SELECT e.*, b.body, coalesce(len(list_filter(range(5), lambda n: len(string_split(body, 'id="treat' || n || '"')) = 2)) = 5
+                               AND NOT (coalesce(company, '') <> '' AND contains(lower(body), lower(company))), false) AS usable
+  FROM enr e LEFT JOIN bodies b ON b.subject = e.id
+  WHERE id NOT IN (SELECT posting_id FROM draft_receipts WHERE http_status = 201)),
+chosen AS (SELECT * REPLACE (CASE WHEN usable THEN body ELSE job_html END AS job_html) FROM checked)
+SELECT id, CASE WHEN usable THEN 'model' ELSE 'rules' END AS source, job_html, draft_title AS title, {_DRAFT_CONTENT} AS content,
+       'draft' AS status, job_url_direct AS footnote
+FROM chosen"""
+
 BY_QUERY = {
+    "screen_new_links": SCREEN_NEW_LINKS,
+    "draft_model_rewrites": DRAFT_MODEL_REWRITES,
     "read_postings": READ_POSTINGS,
     "upsert_postings": UPSERT_POSTINGS,
     "upsert_page_snapshots": UPSERT_PAGE_SNAPSHOTS,

@@ -15,16 +15,18 @@ from datetime import datetime, timezone
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.session import ship_package
+from hirelens.session import shared_root, ship_package
 from hirelens.schemas import DRAFT_RECEIPTS, STATUS_UPDATES
+from hirelens.sinks.batches import read_batches, write_batch
 from hirelens.sources.fetch import stable_id
 
 # ``post(path, payload_json, idempotency_key) -> (http_status, body)``; one per partition.
 SiteFactory = Callable[[], Callable[[str, str, str], tuple[Any, Any]]]
-RETIRE_PARTITIONS = 1
+RETIRE_PARTITIONS = 4
 
 
 def _post_id_of(status, body) -> int | None:
@@ -74,6 +76,10 @@ def publish_drafts(drafts: DataFrame, receipts: DataFrame, make_site: SiteFactor
 def _retire_partitions(make_site: SiteFactory, pause: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         post = make_site()
+        if TaskContext.get().attemptNumber():
+            # The first attempt may have sent any of these; its answers are lost with it.
+            def post(path, payload, key):
+                raise InterruptedError("not sent again after a failed attempt")
         for batch in batches:
             rows = []
             for post_id in batch["post_id"]:
@@ -96,10 +102,32 @@ def _retire_partitions(make_site: SiteFactory, pause: float):
 
 def retire_posts(post_ids: DataFrame, make_site: SiteFactory, pause: float = 0.2,
                  partitions: int = RETIRE_PARTITIONS) -> DataFrame:
-    """Set each distinct post to private, at most once per post per run.
+    """Set each distinct post to private, at most once per post; rows shaped like the update log.
 
-    The request rate is at most ``partitions / pause`` per second.
+    The tasks together send at most one request each ``pause`` seconds. A task that is repeated sends nothing and reports its posts as
+    failed. Write the result once: every action over it sends again.
     """
     ship_package(post_ids.sparkSession)
-    todo = post_ids.select("post_id").distinct().repartition(partitions, "post_id")
-    return todo.mapInPandas(_retire_partitions(make_site, pause), STATUS_UPDATES)
+    shared_root(post_ids.sparkSession)
+    # Read from files instead of a shuffle, whose loss would start the whole stage anew.
+    todo = post_ids.select("post_id").distinct().repartition(partitions, "post_id").checkpoint()
+    return todo.mapInPandas(_retire_partitions(make_site, pause * partitions), STATUS_UPDATES)
+
+
+def retire_once(spark: SparkSession, outbox: str, post_ids: DataFrame, make_site: SiteFactory,
+                pause: float = 0.2, partitions: int = RETIRE_PARTITIONS) -> DataFrame:
+    """Retire posts through an outbox, so that a rerun after a failure sends nothing twice.
+
+    A post is written to ``<outbox>/intents`` before its request is sent, and every response to ``<outbox>/responses``. Posts with
+    an intent are skipped, also where the run ended before their response was stored. Returns one row per
+    intent, shaped like the update log; without a stored response it has a null status. Use a new outbox for each audit: a post that is
+    still published then gets another request.
+    """
+    wanted = post_ids.select("post_id").where(F.col("post_id").isNotNull()).distinct()
+    before = read_batches(spark, f"{outbox}/intents", wanted.schema)
+    batch = write_batch(wanted.join(before, "post_id", "left_anti"), f"{outbox}/intents")
+    fresh = spark.read.schema(wanted.schema).parquet(batch)
+    if not fresh.isEmpty():
+        write_batch(retire_posts(fresh, make_site, pause, partitions), f"{outbox}/responses")
+    intents = read_batches(spark, f"{outbox}/intents", wanted.schema)
+    return intents.join(read_batches(spark, f"{outbox}/responses", STATUS_UPDATES), "post_id", "left").select(STATUS_UPDATES.fieldNames())

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark import cloudpickle
 import sys
 
 from pyspark.sql import functions as F
 
 from hirelens.operators.classifier import labelled_pages, predict_soft_404, train_soft_404_classifier
-from hirelens.operators.inference import score_soft_404
-from hirelens.sinks.publish import publish_drafts, retire_posts
-from hirelens.sources.fetch import fetch_pages
+from hirelens.operators.inference import check_rewrites, score_soft_404
+from hirelens.sinks.publish import publish_drafts, retire_once, retire_posts
+from hirelens.sources.fetch import fetch_pages, schedule_requests
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -75,6 +76,62 @@ def test_publish_skips_created_and_retire_truncates_nothing(spark):
     assert set(updates) == {12, 13} and updates[13].http_status == 503
 
 
+def counting_site(log: str, fail_at: int | None = None):
+    """A site that writes each request to a file and kills its task at one post."""
+    def make():
+        def post(path, payload, key):
+            with open(log, "a") as f:
+                f.write(path + "\n")
+            if path == f"posts/{fail_at}":
+                raise SystemExit("the worker is lost")
+            return 200, "{}"
+        return post
+    return make
+
+
+def test_an_outbox_sends_each_post_once_also_after_a_failure(spark, tmp_path):
+    log, outbox = str(tmp_path / "sent"), str(tmp_path / "outbox")
+    posts = spark.range(1, 21).select(F.col("id").alias("post_id"))
+    retire_posts_first = posts.where("post_id <= 12")
+    with pytest.raises(Exception, match="lost|SystemExit|exit"):
+        retire_once(spark, outbox, retire_posts_first, counting_site(log, fail_at=7), pause=0.0)
+    first = open(log).read().split()
+    assert "posts/7" in first and len(first) == len(set(first)) <= 12
+    rows = retire_once(spark, outbox, posts.unionByName(posts), counting_site(log), pause=0.0).collect()
+    sent = open(log).read().split()
+    assert len(sent) == len(set(sent)) and set(sent) - set(first) == {f"posts/{i}" for i in range(13, 21)}
+    assert sorted(r.post_id for r in rows) == list(range(1, 21))
+    assert {r.post_id for r in rows if r.http_status == 200} == set(range(13, 21))
+    assert len(retire_once(spark, outbox, posts, counting_site(log), pause=0.0).collect()) == 20
+    assert open(log).read().split() == sent
+
+
+def test_a_large_host_is_spread_over_tasks_within_one_rate(spark):
+    urls = [f"https://large.example/{i}" for i in range(400)] + [f"https://h{i}.example/" for i in range(30)]
+    requests = schedule_requests(spark.createDataFrame([(u,) for u in urls * 2], "url string"), "url", per_task=50, rate=4.0)
+    rows = requests.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.url for r in rows) == sorted(urls)
+    large = [r for r in rows if r.host == "large.example"]
+    assert {r.pause for r in large} == {8 / 4.0} and {r.pause for r in rows if r not in large} == {1 / 4.0}
+    assert max(sum(r.task == t for r in large) for t in {r.task for r in large}) <= 200
+    assert len({r.task for r in large}) >= 3
+
+
+def test_rewrites_are_used_only_if_complete_and_anonymous(spark):
+    """The replies are made up for the test."""
+    whole = "".join(f'<i id="t{i}"></i>' for i in range(2))
+    replies = {"plain": (f" {whole}\n", None), "fenced": (f"```html\n{whole}\n```", None), "open fence": (f"```\n{whole}", None),
+               "failed": (whole, "timeout"), "null": (None, None), "twice": (whole + whole, None), "missing": ('<i id="t1">', None),
+               "names": (whole + "Join ACME now", None), "fence only": ("```" + whole, None)}
+    adverts = spark.createDataFrame([(k, "Acme") for k in [*replies, "absent"]] + [("no company", None)], "id string, company string")
+    table = spark.createDataFrame([(k, *v) for k, v in replies.items()] + [("no company", whole, None)],
+                                  "subject string, reply string, error string")
+    got = {r.id: (r.body if r.reason is None else None, r.reason) for r in check_rewrites(adverts, table, ["t0", "t1"]).collect()}
+    assert got == {"plain": (whole, None), "fenced": (whole, None), "open fence": (whole, None), "no company": (whole, None),
+                   "failed": (None, "failed"), "null": (None, "failed"), "twice": (None, "elements"), "missing": (None, "elements"),
+                   "names": (None, "names_company"), "fence only": (None, "elements"), "absent": (None, "no_answer")}
+
+
 def test_classifier_held_out_accuracy(spark):
     closed = ["This job is no longer available", "Position filled, thank you", "Page not found",
               "Sorry, this posting has expired"]
