@@ -72,6 +72,12 @@ def attach_pages(adverts: DataFrame, snapshots: DataFrame, url_col: str = "job_u
     return (adverts.join(pages, F.col(url_col) == F.col("_url"), "left").drop("_url"))
 
 
+def linked_fetches(fetches: DataFrame, adverts: DataFrame, url_col: str = "job_url_direct") -> DataFrame:
+    """The part of the fetch log whose URL some advert links to, so that no other page is reduced or screened."""
+    links = adverts.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
+    return fetches.join(links, "url", "left_semi")
+
+
 def keep_qualified(adverts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Adverts whose page passes the screen, with that page as ``original_html``.
 

@@ -1,9 +1,9 @@
 """Current-state tables: one advert per board id, one snapshot per employer URL.
 
 Both reduce an append-only log to its latest row per key with a single shuffle
-on the key. The merges add only log rows not seen before, recompute just the
-keys they touch, and leave every other row as it was, so rerunning a merge with
-the same input changes nothing and arrival order does not matter.
+on the key. The merges keep the log and the current rows in bucketed tables: they add only log rows not seen before
+and combine them with the current rows of the buckets they touch, so rerunning a merge with
+the same input writes nothing and arrival order does not matter.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.timeutil import utc_ts
 from hirelens.schemas import JOB_POSTINGS, PAGE_FETCHES
-from hirelens.sinks import versioned
+from hirelens.sinks.bucketed import CurrentTable, merge
 
 POSTING_COLUMNS = [f.name for f in JOB_POSTINGS.fields]
 SNAPSHOT_COLUMNS = ["url", "fetch_id", "fetched_at", "status_code", "html", "error",
@@ -70,39 +70,27 @@ def current_snapshots(fetches: DataFrame, as_of: datetime | None = None,
     )
 
 
-def _merge(spark: SparkSession, root: str, incoming: DataFrame, key: str, log_key: list[str],
-           log_schema, reduce_fn, current_columns: list[str]) -> DataFrame:
-    """Merge ``incoming`` log rows into the log and current tables under ``root``."""
-    log_root, cur_root = f"{root}/log", f"{root}/current"
-    version = versioned.latest_version(spark, cur_root, reduce_fn(
-        spark.createDataFrame([], log_schema)).schema)
-    fresh = incoming.select(*[f.name for f in log_schema.fields]).dropDuplicates(log_key)
-    log = versioned.read_all(spark, log_root, log_schema)
-    if log is not None and version > 0:
-        log = log.where(F.col(versioned.VERSION) <= version).drop(versioned.VERSION)
-        fresh = fresh.join(log.select(*log_key), log_key, "left_anti")
-    else:
-        log = spark.createDataFrame([], log_schema)
-    new_version = version + 1
-    versioned.write_version(fresh, log_root, new_version)
-    fresh = versioned.read_version(spark, log_root, log_schema, new_version)
-    touched = fresh.select(key).distinct()
-    recomputed = reduce_fn(log.unionByName(fresh).join(touched, key, "left_semi"))
-    current_schema = recomputed.schema
-    previous = versioned.read_version(spark, cur_root, current_schema, version)
-    merged = previous.join(touched, key, "left_anti").unionByName(recomputed)
-    versioned.write_version(merged.select(*current_columns), cur_root, new_version)
-    return versioned.read_version(spark, cur_root, current_schema, new_version)
+def _combine(key: str, order: list[str], first: str, count: str):
+    """Current rows of disjoint logs to one row per key: the latest row, the earliest time and the sum of the counts."""
+    def combine(rows: DataFrame) -> DataFrame:
+        payload = [c for c in rows.columns if c not in (key, first, count)]
+        return (rows.groupBy(key).agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_latest"),
+                                      F.min(first).alias(first), F.sum(count).alias(count))
+                .select(key, "_latest.*", first, count).select(*rows.columns))
+    return combine
+
+
+CURRENT_POSTINGS = CurrentTable(JOB_POSTINGS, "id", ["id", "scraped_at"], current_postings,
+                                _combine("id", ["scraped_at"], "first_scraped_at", "scrape_count"))
+PAGE_SNAPSHOTS = CurrentTable(PAGE_FETCHES, "url", ["fetch_id"], current_snapshots,
+                              _combine("url", ["fetched_at", "fetch_id"], "first_fetched_at", "fetch_count"))
 
 
 def merge_postings(spark: SparkSession, root: str, scrapes: DataFrame) -> DataFrame:
     """Merge board scrapes into the current advert table stored under ``root``."""
-    cols = POSTING_COLUMNS + ["first_scraped_at", "scrape_count"]
-    return _merge(spark, root, scrapes, "id", ["id", "scraped_at"], JOB_POSTINGS,
-                  current_postings, cols)
+    return merge(spark, root, scrapes, CURRENT_POSTINGS)
 
 
 def merge_snapshots(spark: SparkSession, root: str, fetches: DataFrame) -> DataFrame:
     """Merge fetch-log rows into the current snapshot table stored under ``root``."""
-    return _merge(spark, root, fetches, "url", ["fetch_id"], PAGE_FETCHES,
-                  current_snapshots, SNAPSHOT_COLUMNS)
+    return merge(spark, root, fetches, PAGE_SNAPSHOTS)

@@ -26,9 +26,9 @@ def audit_published_posts(pages: DataFrame, fetches: DataFrame, calls: DataFrame
 def run_audit(spark: SparkSession, out_dir: str, pages: DataFrame, fetches: DataFrame,
               calls: DataFrame, threshold: float = INVALID_THRESHOLD) -> DataFrame:
     """Write the quarantined listings and the audit table; return the audit as written."""
-    listing_quarantine(pages).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    listing_quarantine(pages).write.parquet(f"{out_dir}/quarantine")
     audit_published_posts(pages, fetches, calls, threshold) \
-        .write.mode("overwrite").parquet(f"{out_dir}/audit")
+        .write.parquet(f"{out_dir}/audit")
     return spark.read.parquet(f"{out_dir}/audit")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.functions.timeutil import utc_date
 from hirelens.operators import audit as audit_ops
 from hirelens.operators import effects, enrich, experiment, history, reports, screen, search, views
 from hirelens.operators.upsert import (POSTING_COLUMNS, SNAPSHOT_COLUMNS, current_postings,
@@ -41,7 +42,9 @@ def _snapshots(spark, base):
 
 
 def _qualified(spark, base):
-    return screen.keep_qualified(_adverts(spark, base), _snapshots(spark, base))
+    adverts, fetches = _adverts(spark, base), _t(spark, base, "page_fetches")
+    links = current_postings(_t(spark, base, "job_postings"), ["job_url_direct"])
+    return screen.keep_qualified(adverts, current_snapshots(screen.linked_fetches(fetches, links)))
 
 
 # Adverts and snapshots -------------------------------------------------------
@@ -301,8 +304,12 @@ def repeated_footnotes(spark, base):
 
 
 def post_status_history(spark, base):
-    """Stretches of unchanged status per post across all listings."""
-    return history.post_status_history(_t(spark, base, "post_pages"))
+    """Stretches of unchanged status per post: all earlier listings merged first, then the latest day's."""
+    root, pages = new_run_dir(spark, "post_history"), _t(spark, base, "post_pages")
+    day = utc_date(F.col("requested_at"))
+    latest = pages.select(F.max(day)).scalar()
+    history.merge_history(spark, root, pages.where(day < latest))
+    return history.merge_history(spark, root, pages.where(day == latest))
 
 
 def post_lifetimes(spark, base):
@@ -310,6 +317,13 @@ def post_lifetimes(spark, base):
     return history.post_lifetimes(history.post_status_history(_t(spark, base, "post_pages")))
 
 
+def post_funnel(spark, base):
+    """Per created post: its advert, publication, views, apply clicks and retirement."""
+    return history.post_funnel(
+        _t(spark, base, "draft_receipts"), current_postings(_t(spark, base, "job_postings"), ["site"]),
+        _t(spark, base, "post_pages"), _t(spark, base, "page_views"), _t(spark, base, "apply_clicks"))
+
+
 def link_health_by_host(spark, base):
     """Per hiring host: snapshot counts by health class and the share of dead links."""
     return reports.link_health_by_host(_snapshots(spark, base), _t(spark, base, "model_calls"))

@@ -855,7 +855,24 @@ SELECT id, CASE WHEN usable THEN 'model' ELSE 'rules' END AS source, job_html, d
        'draft' AS status, job_url_direct AS footnote
 FROM chosen"""
 
+POST_FUNNEL = f"""
+WITH {CURRENT_POSTINGS_CTE}, {_OBS_CTE},
+created AS (SELECT post_id, posting_id, sent_at AS created_at FROM draft_receipts WHERE http_status = 201 AND post_id IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY sent_at, receipt_id) = 1),
+links AS (SELECT post_id, {_canonical('link')} AS page FROM listed
+          QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY requested_at DESC, request_id DESC) = 1),
+lives AS (SELECT p.post_id, min(p.valid_from) AS published_from FROM hist p WHERE status = 'publish' GROUP BY 1),
+v AS (SELECT {_canonical('page_url')} AS page, count(DISTINCT view_id) AS views, count(DISTINCT visitor_ip) AS visitors
+      FROM page_views GROUP BY 1),
+c AS (SELECT {_canonical('page_url')} AS page, count(DISTINCT click_id) AS clicks FROM apply_clicks GROUP BY 1)
+SELECT d.post_id, posting_id, site, created_at, published_from,
+       (SELECT min(valid_from) FROM hist h WHERE h.post_id = d.post_id AND status = 'private' AND valid_from > published_from) AS private_from,
+       l.page, coalesce(views, 0) AS views, coalesce(visitors, 0) AS visitors, coalesce(clicks, 0) AS clicks
+FROM created d LEFT JOIN cur ON cur.id = posting_id LEFT JOIN links l USING (post_id) LEFT JOIN lives USING (post_id)
+LEFT JOIN v ON v.page = l.page LEFT JOIN c ON c.page = l.page"""
+
 BY_QUERY = {
+    "post_funnel": POST_FUNNEL,
     "screen_new_links": SCREEN_NEW_LINKS,
     "draft_model_rewrites": DRAFT_MODEL_REWRITES,
     "read_postings": READ_POSTINGS,

@@ -57,6 +57,12 @@ PAGE_RESPONSES = _schema(("url", _S), ("status_code", _I), ("html", _S), ("error
 
 MODEL_REPLIES = _schema(("reply_id", _L), ("task", _S), ("subject", _S), ("reply", _S), ("error", _S))
 
+# Tables that jobs keep for themselves.
+STATUS_OBSERVATIONS = _schema(("post_id", _L), ("day", _DATE), ("status", _S), ("requested_at", _TS), ("request_id", _L))
+
+STATUS_HISTORY = _schema(("post_id", _L), ("status", _S), ("valid_from", _DATE), ("last_seen", _DATE), ("valid_to", _DATE),
+                         ("version", _L), ("removed", _B))
+
 TABLES = {
     "job_searches": JOB_SEARCHES,
     "job_postings": JOB_POSTINGS,

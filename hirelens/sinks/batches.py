@@ -26,7 +26,7 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     """All batches so far; no rows if there are none."""
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table)
+    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 
 def read_batch(spark: SparkSession, path: str) -> DataFrame:

@@ -21,7 +21,7 @@ CSV_OPTIONS = {
 
 def export_csv(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` as CSV with one folder per value of ``partition_col``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(partition_col).csv(path)
+    df.write.options(**CSV_OPTIONS).partitionBy(partition_col).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Repeated beacons are dropped by view id, then counts per (UTC hour, page) are
 kept as streaming aggregation state. There is no watermark, so late views are
 counted however late they arrive. Each micro-batch emits the groups it changed
-(update mode); ``foreachBatch`` appends them as that batch's partition of a
-change log, overwriting it on a retry. The current count of a group is its row
+(update mode); ``foreachBatch`` appends them with the number of the batch to a change log. A batch
+that is run again appends the same counts. The current count of a group is its row
 in the latest batch that touched it.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelens.functions.urls import canonical_page
+from hirelens.sinks.batches import write_batch
 
 BATCH = "batch_id"
 
@@ -29,7 +30,7 @@ def hourly_counts(views: DataFrame) -> DataFrame:
 
 
 def _append_changes(df: DataFrame, batch_id: int, out_dir: str) -> None:
-    df.write.mode("overwrite").parquet(f"{out_dir}/changes/{BATCH}={batch_id}")
+    write_batch(df.withColumn(BATCH, F.lit(batch_id).cast("long")), f"{out_dir}/changes")
 
 
 def start_hourly_counts(views: DataFrame, out_dir: str, checkpoint: str,

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from hirelens.functions.timeutil import utc_date
 from hirelens.operators.experiment import DEFAULT_SEED, exposures_of
 from hirelens.schemas import PAGE_VIEWS
+from hirelens.sinks.batches import write_batch
 
 VIEW_COLUMNS = ["view_id", "ts", "visitor_ip", "referrer", "page_url"]
 EXPOSURE_COLUMNS = ["view_id", "visitor_ip", "ts", "survey_id", "treatment_group",
@@ -49,7 +50,7 @@ def start_arm_stream(views: DataFrame, out_dir: str, checkpoint: str, available_
     firsts = views.groupBy("visitor_ip").agg(F.min(F.struct("received_at", "view_id")).alias("first"))
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/first_views/batch_id={batch_id}")
+        write_batch(batch, f"{out_dir}/first_views")
 
     writer = (firsts.writeStream.outputMode("update").foreachBatch(log)
               .option("checkpointLocation", f"{checkpoint}/first_views"))

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import itertools
+import json
 import os
+import random
 import re
 from datetime import date, datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirelens.operators import experiment, history, screen
 from hirelens.operators.clusters import posting_clusters
 from hirelens.operators.similarity import near_duplicate_descriptions
 from hirelens.operators.upsert import current_postings, merge_postings, merge_snapshots, current_snapshots
-from hirelens.schemas import JOB_POSTINGS
+from hirelens.schemas import JOB_POSTINGS, POST_PAGES
 from hirelens.sinks.files import export_csv, read_export
 from hirelens.sources.tables import read_table
 
@@ -61,13 +64,49 @@ def test_merge_is_idempotent_and_order_free(spark, sf_small, tmp_path):
     assert _sorted(merge_snapshots(spark, c, fetches)) == _sorted(current_snapshots(fetches))
 
 
-def test_history_merge_matches_full_rebuild(spark, sf_small):
-    pages = read_table(spark, sf_small, "post_pages")
-    days = sorted({r[0] for r in pages.select(F.to_date("requested_at")).distinct().collect()})
-    first = pages.where(F.to_date("requested_at") < days[-1])
-    later = pages.where(F.to_date("requested_at") >= days[-1])
-    merged = history.merge_history(history.post_status_history(first), later)
-    assert _sorted(merged) == _sorted(history.post_status_history(pages))
+def _files(folder) -> set[str]:
+    return {str(f) for f in folder.rglob("*.parquet")}
+
+
+def test_merges_rewrite_only_buckets_with_new_rows(spark, sf_small, tmp_path):
+    scrapes = read_table(spark, sf_small, "job_postings")
+    merge_postings(spark, str(tmp_path), scrapes)
+    before = _files(tmp_path)
+    merge_postings(spark, str(tmp_path), scrapes)
+    merge_postings(spark, str(tmp_path), scrapes.limit(0))
+    assert _files(tmp_path) == before
+    one = scrapes.limit(1).withColumn("scraped_at", F.lit(datetime(2027, 1, 1))).withColumn("id", F.lit("in-new"))
+    merged = merge_postings(spark, str(tmp_path), one)
+    added = _files(tmp_path) - before
+    assert before <= _files(tmp_path) and len({f.split("/bucket=")[1].split("/")[0] for f in added if "/bucket=" in f}) == 1
+    assert _sorted(merged) == _sorted(current_postings(scrapes.unionByName(one)))
+
+
+def test_a_merge_without_earlier_rows_gives_no_rows(spark, sf_small, tmp_path):
+    assert merge_postings(spark, str(tmp_path), read_table(spark, sf_small, "job_postings").limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_listings_merged_one_by_one_in_any_order_equal_a_rebuild(spark, tmp_path, seed):
+    """Made-up listings: several on a day, posts that come and go, and status changes that a late listing splits or joins."""
+    rng = random.Random(seed)
+    rows = []
+    for i in range(10):
+        at = datetime(2026, 1, 1 + rng.randrange(6), rng.randrange(24))
+        posts = [{"id": p, "status": rng.choice(["publish", "private"])} for p in range(4) if rng.random() < 0.8]
+        rows.append((i, at, "publish", 1, 100, 200, None, json.dumps(posts)))
+    pages = spark.createDataFrame(rows, POST_PAGES)
+    order = rng.sample(range(10), 10)
+    closed = set()
+    for n, i in enumerate(order):
+        merged = history.merge_history(spark, str(tmp_path), pages.where(F.col("request_id") == i))
+        if n % 4 == 3:
+            so_far = pages.where(F.col("request_id").isin(order[:n + 1]))
+            assert _sorted(merged) == _sorted(history.post_status_history(so_far))
+            assert closed <= (closed := _files(tmp_path)), "files were rewritten"
+    rows = spark.read.parquet(f"{tmp_path}/stretches").count()
+    assert _sorted(history.merge_history(spark, str(tmp_path), pages)) == _sorted(history.post_status_history(pages))
+    assert spark.read.parquet(f"{tmp_path}/stretches").count() == rows
 
 
 def _jaccard(a, b):
@@ -221,6 +260,15 @@ def test_search_equals_comparing_every_advert_with_every_search(spark, data_root
         assert sorted((r.search_id, r.id) for r in search_postings(adverts, planned).collect()) == want
 
 
+def test_searches_meet_adverts_by_a_rare_piece(spark):
+    from hirelens.operators.search import _search_pieces, rarest_pieces
+    searches = spark.createDataFrame([(1, "Nurse", "WA"), (2, "", "Yakima"), (3, "", ""), (4, "a", "b")],
+                                     "search_id long, occupation string, location string")
+    adverts = spark.createDataFrame([("tnur",)] * 9 + [("turs",)] * 5 + [("trse",)] * 7 + [("lwa",)], "piece string")
+    got = {r.search_id: r.piece for r in rarest_pieces(adverts, _search_pieces(searches)).collect()}
+    assert got[1] == "turs" and got[2] in {"lyak", "laki", "lkim", "lima"} and got[3] in "lt" and got[4] in {"ta", "lb"}
+
+
 def test_clusters_follow_a_long_chain(spark):
     n = 64
     rows = [(f"{i:03d}", "indeed", f"u{i // 2}", f"T{(i + 1) // 2}", "C", "L") for i in range(n)]
