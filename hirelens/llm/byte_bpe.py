@@ -1,10 +1,10 @@
 """Byte-level BPE encoding with one encoding per distinct word of the corpus, and decoding.
 
 A word is a run without white space together with the single space before it, which no
-match of the split pattern crosses. Documents are read in frames. Each frame sends its
-distinct words to the part of the vocabulary that their hash names; there every distinct
+match of the split pattern crosses. Documents are read in frames of bounded size. Each frame sends its
+distinct words to the parts of the vocabulary that their hashes name; there every distinct
 word of the corpus is encoded once, and its ids return to the frames in the words' order.
-They meet the frames' compressed texts, which are then put together by position.
+They meet the frames' compressed texts, whose ids are then put together by position, a few texts at a time.
 """
 
 from __future__ import annotations
@@ -15,15 +15,18 @@ import re
 import zlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirelens.llm.frames import id_and_text, with_workers
 
 #: The split pattern that belongs to the rank files; its matches are encoded one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of a frame, which is the unit that meets the ids of its words.
+FRAME_CHARS = 24_000_000
 #: A single space between two characters that are no white space.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _ODD_SPACE = re.compile(r"[^\S \n]")
@@ -63,10 +66,28 @@ def _encoder(table: tuple[bytes, ...]):
                              mergeable_ranks={token: i for i, token in enumerate(table)}).encode_ordinary
 
 
-def _numbered(frames):
-    """Number the frames of a task; the same input gives the same numbers."""
-    task = TaskContext.get().partitionId() << 32
-    return ((task | i, frame) for i, frame in enumerate(frames))
+def _frames(batches, chars: int = FRAME_CHARS):
+    """Cut record batches with a ``text`` column into frames and number them; the same input gives the same numbers."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        part = np.cumsum(pa.compute.utf8_length(batch["text"]).to_numpy(zero_copy_only=False)) // chars
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(edges, edges[1:]):
+            if a < b:
+                yield number, batch.slice(a, b - a)
+                number += 1
+
+
+def _pack(**columns) -> bytes:
+    """Columns of one length as compressed bytes."""
+    batch, sink = pa.record_batch(list(columns.values()), list(columns)), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
 
 
 def _by_part(words: set[str], parts: int) -> list[list[str]]:
@@ -80,6 +101,33 @@ def _stamp(words: list[str]) -> int:
     return zlib.crc32("\n".join(words).encode())
 
 
+def _put_together(rows: pa.RecordBatch, coded: dict[int, tuple[int, bytes]], parts: int, encoder, chars: int = 2_000_000):
+    """The ids of each text from those of its words, by position. ``coded`` has the ids of each part's words in their order."""
+    own = _by_part(vocabulary(t.as_py() for t in rows["text"]), parts)
+    first, after = {}, {}
+    for part, words in enumerate(own):
+        stamp, data = coded.get(part, (None, None))
+        if words and stamp == _stamp(words):
+            ids = _unpack(data)["ids"]
+            flat, ends = ids.flatten().to_numpy().astype("<u4").tobytes(), (4 * ids.offsets.to_numpy().astype(np.int64)).tolist()
+            found = (flat[a:b] for a, b in zip(ends, ends[1:]))
+        else:
+            found = (np.asarray(encoder(w), "<u4").tobytes() for w in words)
+        for word, i in zip(words, found):
+            first[word] = i
+            if word[:1] == " ":
+                after[word[1:]] = i
+    out, size = [], 0
+    for at, text in enumerate(rows["text"], 1):
+        head, *rest = pieces(text.as_py())
+        out.append(first[head] + b"".join(map(after.__getitem__, rest)))
+        size += len(out[-1])
+        if size > chars or at == rows.num_rows:
+            yield pa.record_batch([rows["doc_id"].slice(at - len(out), len(out)), pa.array([len(i) // 4 for i in out]),
+                                   pa.array(out, pa.binary())], ["doc_id", "n_tokens", "token_ids"])
+            out, size = [], 0
+
+
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Encode each text by the ranks in ``ranks_file``, without special tokens.
 
@@ -92,54 +140,45 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = with_workers(id_and_text(docs))
 
-    def words_of(frames):
-        for number, frame in _numbered(frames):
-            own = _by_part(vocabulary(frame["text"]), parts)
-            yield pd.DataFrame({"part": range(parts), "frame": number, "words": own})
-
-    def encode_part(frame: pd.DataFrame) -> pd.DataFrame:
-        encoder = _encoder(table.value)
-        known = {w: encoder(w) for w in set().union(*frame["words"])}
-        return pd.DataFrame({
-            "frame": frame["frame"], "part": frame["part"], "stamp": [_stamp(list(w)) for w in frame["words"]],
-            "sizes": [[len(known[w]) for w in words] for words in frame["words"]],
-            "ids": [[i for w in words for i in known[w]] for words in frame["words"]]})
-
-    def packed(frames):
-        for number, frame in _numbered(frames):
-            batch, sink = pa.RecordBatch.from_pandas(frame, preserve_index=False), pa.BufferOutputStream()
-            options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
-            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-                writer.write_batch(batch)
-            yield pd.DataFrame({"frame": [number], "rows": [sink.getvalue().to_pybytes()]})
-
-    def assemble(rows: pd.DataFrame, coded: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"doc_id": [], "n_tokens": [], "token_ids": []})]
-        for packed_rows in rows["rows"]:
-            frame = pa.ipc.open_stream(packed_rows).read_pandas()
-            own, known = _by_part(vocabulary(frame["text"]), parts), {}
-            for part, stamp, sizes, ids in zip(coded["part"], coded["stamp"], coded["sizes"], coded["ids"]):
-                if stamp == _stamp(own[part]):
-                    data, ends = np.asarray(ids, "<u4").tobytes(), (np.cumsum(sizes, dtype=np.int64) * 4).tolist()
-                    known.update(zip(own[part], (data[a:b] for a, b in zip([0, *ends], ends))))
-                    own[part] = []
-            for word in (w for left in own for w in left):
-                known[word] = np.asarray(_encoder(table.value)(word), "<u4").tobytes()
-            after = {word[1:]: ids for word, ids in known.items() if word[:1] == " "}
-            coded_texts = []
-            for text in frame["text"]:
-                head, *rest = pieces(text)
-                coded_texts.append(known[head] + b"".join(map(after.__getitem__, rest)))
-            out.append(pd.DataFrame({"doc_id": frame["doc_id"], "n_tokens": [len(i) // 4 for i in coded_texts],
-                                     "token_ids": coded_texts}))
-        return pd.concat(out[1:] or out)
-
-    coded = (texts.mapInPandas(words_of, "part int, frame long, words array<string>")
-             .groupBy("part").applyInPandas(
-                 encode_part, "frame long, part int, stamp long, sizes array<int>, ids array<int>"))
-    return (texts.mapInPandas(packed, "frame long, rows binary").groupBy("frame")
-            .cogroup(coded.groupBy("frame"))
-            .applyInPandas(assemble, "doc_id long, n_tokens long, token_ids binary"))
+    def words_of(batches):
+        for number, frame in _frames(batches):
+            own = [(part, _pack(word=pa.array(words))) for part, words in
+                   enumerate(_by_part(vocabulary(frame["text"].to_pylist()), parts)) if words]
+            yield pa.record_batch([pa.array([part for part, _ in own], pa.int32()), pa.array([number] * len(own), pa.int64()),
+                                   pa.array([words for _, words in own], pa.binary())], ["part", "frame", "data"])
+
+    def encode_words(batches):
+        encoder = functools.cache(_encoder(table.value))
+        for batch in batches:
+            for part, frame, data in zip(*(c.to_pylist() for c in batch.columns)):
+                words = _unpack(data)["word"].to_pylist()
+                ids = [encoder(w) for w in words]
+                coded = _pack(ids=pa.array(ids, pa.list_(pa.uint32())))
+                yield pa.record_batch([pa.array([frame]), pa.array([part], pa.int32()), pa.array([_stamp(words)], pa.int64()),
+                                       pa.array([coded])], ["frame", "part", "stamp", "data"])
+
+    def packed(batches):
+        for number, frame in _frames(batches):
+            yield pa.record_batch([pa.array([number]), pa.array([_pack(doc_id=frame["doc_id"], text=frame["text"])])], ["frame", "data"])
+
+    def assemble(batches):
+        coded, own_frame = {}, None
+        for batch in batches:
+            for frame, part, stamp, data in zip(*(batch[c].to_pylist() for c in ("frame", "part", "stamp", "data"))):
+                if frame != own_frame:
+                    own_frame, coded = frame, {}
+                if part is not None:
+                    coded[part] = stamp, data
+                else:
+                    yield from _put_together(_unpack(data), coded, parts, _encoder(table.value))
+
+    words = texts.mapInArrow(words_of, "part int, frame long, data binary").repartitionById(parts, "part")
+    coded = words.mapInArrow(encode_words, "frame long, part int, stamp long, data binary")
+    rows = texts.mapInArrow(packed, "frame long, data binary")
+    # The ids of a frame's words come first, then its texts.
+    return (coded.unionByName(rows, allowMissingColumns=True).repartition("frame")
+            .sortWithinPartitions("frame", F.col("part").asc_nulls_last())
+            .mapInArrow(assemble, "doc_id long, n_tokens long, token_ids binary"))
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -150,12 +189,14 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """
     table = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
-    def join(frames):
+    def join(batches):
         token = table.value.__getitem__
-        for frame in frames:
-            yield frame.assign(decoded=[b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist()))
-                                        for ids in frame["token_ids"]])
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                decoded = [b"".join(map(token, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch["token_ids"]]
+                yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
     kept = encoded.drop("decoded")
     fields = ", ".join(f"`{name}` {kind}" for name, kind in kept.dtypes)
-    return with_workers(kept).mapInPandas(join, f"{fields}, decoded binary")
+    return with_workers(kept).mapInArrow(join, f"{fields}, decoded binary")
