@@ -42,7 +42,9 @@ TARGETED = {(0, "target"): (3, "target", 1.0),
             (3, "insult"): (3, "insult", 1.5), (3, "threat"): (3, "threat", 1.5), (3, "*"): (2, "*", 1.0),
             (2, "insult"): (3, "insult", 1.5), (2, "threat"): (3, "threat", 1.5), (2, "*"): (1, "*", 1.0),
             (1, "insult"): (3, "insult", 1.25), (1, "threat"): (3, "threat", 1.25),
-            (0, "threat"): (0, "other", 1.0)}  # a threat needs somebody threatened
+            # A threat needs somebody threatened, who may come up to three words later; it counts there.
+            (0, "threat"): (6, "other", 1.0), (6, "target"): (3, "threat", 1.5), (6, "*"): (5, "*", 1.0),
+            (5, "target"): (3, "threat", 1.5), (5, "*"): (4, "*", 1.0), (4, "target"): (3, "threat", 1.5)}
 
 
 def step(machine: dict, state, symbol: str):
@@ -56,7 +58,7 @@ def step(machine: dict, state, symbol: str):
     return arc[0], symbol if arc[1] == "*" else arc[1], arc[2]
 
 
-GRAMMAR = (NEGATED, (REPORTED, TARGETED))
+GRAMMAR = (TARGETED, (NEGATED, REPORTED))
 START = (0, (0, 0))
 
 
@@ -122,7 +124,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000
     the ``sample_size`` with the smallest hash of their id are used. A stem, the beginning
     of a word or a whole word, counts as an insult when it occurs in five and in ``min_share`` of the
     toxic documents and ``min_purity`` of the documents that hold it, after balancing the
-    classes, are toxic. Documents that start a near copy of another have one vote together.
+    classes, are toxic. Each document has a bounded share in that, so the number of stems is bounded too. Documents that start a near copy of another have one vote together.
     Without toxic or without other labels only the fixed classes and scale are left.
     """
     chosen = (labels.where("toxic is not null and doc_id is not null")
@@ -149,11 +151,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000
     if not toxic or not clean:
         return ToxicityModel({})
     purity = F.expr(f"(t / {toxic}) / (t / {toxic} + (n + 0.5) / {clean})")
-    rows = (votes.select(F.explode("stems").alias("stem"), "toxic").where("length(stem) >= 4")
+    rows = (votes.select(F.explode("stems").alias("stem"), "toxic").where("length(stem) >= 2")
             .groupBy("stem").agg(F.count_if(F.expr("toxic = 1")).alias("t"), F.count_if(F.expr("toxic = 0")).alias("n"))
             .where(F.col("t") >= max(5, min_share * toxic)).withColumn("purity", purity)
-            .where(F.col("purity") >= min_purity)
-            .orderBy(F.desc("t"), "stem").limit(5_000).collect())
+            .where(F.col("purity") >= min_purity).collect())
     model = ToxicityModel({r["stem"]: math.log(r["purity"] / (1 - r["purity"])) / 3 for r in rows})
     seen = sample.select(toxic_weight(model)("text").alias("weight"), "toxic").toPandas()
     return ToxicityModel(model.stems, *_fit_line(np.log1p(seen["weight"].to_numpy()), seen["toxic"].to_numpy(float)))

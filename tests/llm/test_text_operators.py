@@ -244,3 +244,12 @@ def test_empty_tables(spark):
                    toxicity.toxicity_scores(none, toxicity.learn_toxicity(none, labels)),
                    decontamination.contaminated_documents(none, items)):
         assert result.count() == 0
+
+
+def test_a_threat_counts_whoever_is_named_first():
+    """Made-up threats: somebody must be threatened, and a negated or reported threat weighs less."""
+    weight = toxicity.ToxicityModel({}).weight
+    for text in ("i will kill you", "i am going to hurt him", "we will strangle you all", "you deserve it and i punish you"):
+        assert weight(text) >= 1.5
+    assert 0 < weight("i will not kill you") < weight("he said i will kill you") < 1.5
+    assert weight("kill the process that hangs") == weight("shoot. you") == weight("") == 0
