@@ -3,7 +3,7 @@
 Under its root a table has ``log`` (every row once), ``current`` (one row per key) and ``manifest``. All files are written once. A
 manifest version names the folders that make up the table, and it is written last, so readers see whole merges and a
 failed merge leaves nothing that counts. A merge reads and rewrites only buckets with rows that are new; one
-without new rows writes nothing.
+without new rows writes no data.
 """
 
 from __future__ import annotations
@@ -50,10 +50,9 @@ def _read(spark: SparkSession, schema: T.StructType, folders: list[str]) -> Data
     return reader.parquet(*folders).select(*schema.fieldNames())
 
 
-def _write(df: DataFrame, folder: str) -> list[int]:
-    """Write rows with a ``bucket`` to a folder for each; large buckets are split over tasks. Returns the buckets."""
+def _write(df: DataFrame, folder: str) -> None:
+    """Write rows with a ``bucket`` to a folder for each; large buckets are split over tasks."""
     df.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
-    return [r[0] for r in df.sparkSession.read.parquet(folder).select("bucket").distinct().collect()]
 
 
 def read_current(spark: SparkSession, root: str, table: CurrentTable) -> DataFrame:
@@ -76,11 +75,12 @@ def merge(spark: SparkSession, root: str, incoming: DataFrame, table: CurrentTab
         touched = [r[0] for r in rows.select("bucket").distinct().collect()]
         known = _read(spark, T.StructType([*table.log_schema, BUCKET]), logs).where(F.col("bucket").isin(touched))
         rows = rows.join(known.select("bucket", *table.log_key), ["bucket", *table.log_key], "left_anti")
-    if rows.isEmpty():
-        return read_current(spark, root, table)
-
     run = uuid.uuid4().hex
-    changed = _write(rows, f"{root}/log/run={run}")
+    _write(rows, f"{root}/log/run={run}")
+    written = _read(spark, T.StructType([BUCKET]), [f"{root}/log/run={run}"])
+    changed = [r[0] for r in written.distinct().collect()]
+    if not changed:
+        return read_current(spark, root, table)
     reduced = table.reduce(_read(spark, table.log_schema, [f"{root}/log/run={run}"]))
     current = {r.bucket: r.folder for r in manifest if r.kind == "current"}
     earlier = _read(spark, reduced.schema, [current[b] for b in changed if b in current])
