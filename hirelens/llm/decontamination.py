@@ -9,7 +9,9 @@ re-parameterised question replaces equal values by equal ones throughout.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,6 +33,26 @@ _BREAK[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
 _STOP = np.isin(np.arange(256), [ord(c) for c in ".!?:;\n\""])
 _DIGIT = (np.arange(256) >= 0x30) & (np.arange(256) <= 0x39)
 _UPPER = (np.arange(256) >= 0x41) & (np.arange(256) <= 0x5A)
+#: Capitals of two bytes in UTF-8: the first byte, and the range of the second (Latin, Greek, Cyrillic).
+WIDE_CAPITALS = [(0xC3, 0x80, 0x9E), (0xCE, 0x91, 0xAB), (0xD0, 0x90, 0xAF)]
+
+
+def _wide_capitals(codes: np.ndarray) -> np.ndarray:
+    """Whether each byte is the second one of a capital."""
+    found = np.zeros(len(codes), bool)
+    for first, low, high in WIDE_CAPITALS:
+        found[1:] |= (codes[:-1] == first) & (codes[1:] >= low) & (codes[1:] <= high)
+    return found
+
+
+def _lower(piece: bytes, wide: np.ndarray) -> np.ndarray:
+    """The bytes in lower case. From 0xA0 on, the small letter has the next first byte."""
+    codes = np.frombuffer(piece.lower(), np.uint8).copy()
+    over = wide & (codes >= 0xA0)
+    codes[wide & ~over] += np.uint8(0x20)
+    codes[over] -= np.uint8(0x20)
+    codes[:-1][over[1:]] += np.uint8(1)
+    return codes
 
 
 @dataclass
@@ -52,13 +74,13 @@ def templates(texts) -> Template:
         starts, ends = word_spans(codes, _BREAK)
         if not len(starts):
             continue
-        latin = np.concatenate([[False], codes[:-1] == 0xC3]) & (codes >= 0x80) & (codes <= 0x9E)
-        own = span_hashes(np.frombuffer(piece.lower(), np.uint8) + latin.astype(np.uint8) * np.uint8(0x20), starts, ends)
+        wide = _wide_capitals(codes)
+        own = span_hashes(_lower(piece, wide), starts, ends)
         digits, stops = (np.concatenate([[0], np.cumsum(t[codes])]) for t in (_DIGIT, _STOP))
         number = digits[ends] > digits[starts]
         opens = np.ones(len(starts), bool)
         opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
-        upper = (_UPPER[codes] | latin).astype(int)
+        upper = (_UPPER[codes] | wide).astype(int)
         big = np.add.reduceat(upper, starts)
         upper = (upper[starts] + upper[np.minimum(starts + 1, len(codes) - 1)] > 0) & (big == 1) & (ends - starts > 2)
         after_number = np.concatenate([[False], number[:-1]])
@@ -101,9 +123,9 @@ class Windows:
         """Window sizes in use: items of fewer words have one window."""
         return sorted({int(n) for n in np.minimum(np.diff(self.template.begins), self.size) if n > 0})
 
-    def matches(self, texts: Template) -> dict[tuple[int, int], dict[int, int]]:
-        """For each (text, item) that share a window: the text's word for each covered word of the item."""
-        found: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
+    def matches(self, texts: Template) -> dict[tuple[int, int], list[tuple[int, int, int]]]:
+        """The windows that each (text, item) share: (shift from item to text, place in the item, words)."""
+        found: dict[tuple[int, int], list[tuple[int, int, int]]] = defaultdict(list)
         for length in self.lengths:
             runs = sequences(texts.words, length)
             likely = np.flatnonzero(self.quick[runs >> np.uint64(48)])
@@ -112,11 +134,26 @@ class Windows:
             inside = likely + length <= texts.begins[text + 1]
             for j, k in zip(likely[inside].tolist(), text[inside].tolist()):
                 for item, i in self.at[int(runs[j])]:
-                    cover = found[k, item]
-                    for step in range(length):
-                        cover.setdefault(i + step, j + step)
+                    found[k, item].append((j - i, i, length))
         return found
 
+    def places(self, item: int, shared: list[tuple[int, int, int]]) -> Iterator[dict[int, int]]:
+        """For each place where a text may hold the item: the text's word for each covered word.
+
+        The windows of a place are in the item's order, with at most half as many other words
+        between them as the item has: their shifts differ by no more than that.
+        """
+        shared = sorted(shared)
+        shifts, slack, seen = [s[0] for s in shared], int(np.diff(self.template.begins)[item]) // 2, 0
+        for a, first in enumerate(shifts):
+            b = bisect_right(shifts, first + slack)
+            if b > seen:
+                seen, cover = b, {}
+                for shift, i, length in shared[a:b]:
+                    for word in range(i, i + length):
+                        cover.setdefault(word, shift + word)
+                yield cover
+
     def judge(self, texts: Template, item: int, cover: dict[int, int]) -> tuple[float, bool]:
         """The share of the item that is covered with consistent slots, and whether a slot's value differs."""
         begin, end = self.template.begins[item:item + 2]
@@ -137,8 +174,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
                            least: int = 5, block_bytes: int = 64_000_000) -> DataFrame:
     """Find the documents that hold a benchmark item or a re-parameterised copy of one.
 
-    ``benchmark`` has ``item_id`` and ``text``. A document holds an item when windows of
-    ``window`` template words and consistent slots cover ``share`` of the item's template.
+    ``benchmark`` has ``item_id`` and ``text``. A document holds an item when, at one place in
+    the document, windows of ``window`` template words and consistent slots cover ``share`` of
+    the item's template.
     Items of fewer than ``least`` words, null ones included, are too common to look for.
     The benchmark is sent to the workers in blocks of about ``block_bytes``, one after the
     other, however large it is. Returns one row per document and item found: ``doc_id``,
@@ -158,8 +196,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
             known = Windows(window, ids, templates(words))
             for frame in slices(frames):
                 own, rows = templates(frame["text"]), []
-                for (k, item), cover in known.matches(own).items():
-                    covered, changed = known.judge(own, item, cover)
+                for (k, item), shared in known.matches(own).items():
+                    judged = (known.judge(own, item, cover) for cover in known.places(item, shared))
+                    covered, changed = max(judged, key=lambda found: (found[0], not found[1]))
                     if covered >= share:
                         rows.append((frame["doc_id"].iloc[k], ids[item], covered, changed))
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "covered", "changed"])

@@ -71,13 +71,14 @@ class LanguageModel:
         lengths = np.diff(begins)
         order = np.argsort(-lengths, kind="stable")
         first, lengths = begins[:-1][order], lengths[order]
-        path = np.zeros(len(scores), np.int8)
+        number = np.min_scalar_type(-scores.shape[1])
+        path = np.zeros(len(scores), number)
         if not len(lengths) or not lengths[0]:
             return path
         running = np.bincount(lengths, minlength=lengths[0] + 1)[::-1].cumsum()[::-1]
-        back = np.zeros(scores.shape, np.int8)
+        back = np.zeros(scores.shape, number)
         best = scores[first[:running[1]]].copy()
-        same = np.arange(scores.shape[1], dtype=np.int8)
+        same = np.arange(scores.shape[1], dtype=number)
         for t in range(1, lengths[0]):
             n = running[t + 1]
             ended = best[n:]

@@ -2,12 +2,15 @@
 
 E-mail and IP addresses, card and phone numbers are found by pattern. Terms that keep
 company with one of these in text after text disclose it even where it is cut out. How
-much term t discloses of entity e is their pointwise mutual information in the corpus over
-the information of e itself: near 1 when t occurs only with e. Everything is native expressions.
+much a term discloses of an entity is estimated from how often they stand together in the
+corpus: near 1 when many texts hold the term and all of them the entity beside it.
+Everything is native expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +26,23 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 TERM = r"[\p{L}\p{N}][\p{L}\p{N}'-]{3,}"
 KINDS = ("email", "ip", "card", "phone")
 _SPANS = "array<struct<start:int,end:int,value:string>>"
+#: Matches whose places are added up in one array, as adding to an array copies it.
+_BLOCK = 200
+
+
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often ``then`` uses it."""
+    return F.element_at(F.transform(F.array(value), then), 1)
 
 
 def _found(text: Column, pattern: Column) -> Column:
     """Start, end and value of each match, in code points."""
-    hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
-    parts = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    state = f"array<struct<at:int,spans:{_SPANS}>>"
+    none = F.array().cast(_SPANS).alias("spans")
+
+    def parts(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
+        return F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
 
     def add(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
@@ -38,7 +50,17 @@ def _found(text: Column, pattern: Column) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), part["hit"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).cast(_SPANS).alias("spans"))
 
-    return F.aggregate(parts, begin, add, lambda done: done["spans"])
+    def add_block(done: Column, block: Column) -> Column:
+        begin = F.struct(F.element_at(done, -1)["at"].alias("at"), none)
+        return F.concat(done, F.array(F.aggregate(block, begin, add))).cast(state)
+
+    def places(parts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(parts) / _BLOCK).cast("int")),
+                             lambda i: F.slice(parts, i * _BLOCK + 1, F.lit(_BLOCK)))
+        return F.aggregate(blocks, F.array(F.struct(F.lit(0).alias("at"), none)).cast(state), add_block,
+                           lambda done: F.flatten(F.transform(done, lambda d: d["spans"])))
+
+    return _once(_once(F.regexp_extract_all(text, pattern, F.lit(0)), parts), places)
 
 
 def _digits(value: Column) -> Column:
@@ -60,16 +82,18 @@ def pattern_spans(text: Column) -> dict[str, Column]:
     return {kind: passing(*parts) for kind, parts in checks.items()}
 
 
-def disclosing_terms(docs: DataFrame, reach: int = 80, threshold: float = 0.9) -> DataFrame:
+def disclosing_terms(docs: DataFrame, reach: int = 80, threshold: float = 0.65) -> DataFrame:
     """Terms that reveal a protected entity, learned from all of ``docs``.
 
     A term is a word of four or more letters and digits within ``reach`` characters of an
     entity found by pattern. All counts are of distinct texts, so copies change nothing: D
     texts, n(t) that hold the term, n(e) the entity and n(t, e) the term near the entity.
-    With p = n(e) / D, the chance of the entity where the term stands is estimated as
-    q = (n(t, e) + p) / (n(t) + 1), as if one more text held the term and told nothing; few
-    texts thus count for less. The disclosure is log(q / p) / log(1 / p). An entity that is
-    in every text has nothing to disclose.
+    The chance of the entity where the term stands is put low, at q = n(t, e) / (n(t) + 1), as
+    if one more text held the term without the entity. The disclosure is (q - p) / (1 - p)
+    with p = n(e) / D: the part of the doubt about the entity that the term removes. One text
+    gives at most 1/2 in a corpus of any size, and two that agree 2/3. Words around the entity
+    that are the same in all texts, as in a copied passage, count as no evidence.
+    An entity that is in every text has nothing to disclose.
     Returns ``entity``, ``term`` (lower case) and ``disclosure`` for pairs with at least
     ``threshold``.
     """
@@ -86,21 +110,25 @@ def disclosing_terms(docs: DataFrame, reach: int = 80, threshold: float = 0.9) -
     contexts = stored(spans.select(F.lower("span.value").alias("entity"), "digest", F.array_distinct(words).alias("terms"))
                       .distinct(), "entity-contexts")
     entities = contexts.select("entity", "digest").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_e"))
-    pairs = stored(contexts.select("entity", "digest", F.explode("terms").alias("term")).distinct()
-                   .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_te")), "entity-terms")
+    near = contexts.select("entity", "digest", F.xxhash64("terms").alias("context"), F.explode("terms").alias("term"))
+    pairs = stored(near.groupBy("entity", "term", "digest").agg(F.min("context").alias("low"), F.max("context").alias("high"))
+                   .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_te"), F.min("low").alias("low"),
+                                                  F.max("high").alias("high"))
+                   .where((F.col("low") != F.col("high")) & (F.col("n_te") / (F.col("n_te") + 1) >= threshold))
+                   .select("entity", "term", "n_te"), "entity-terms")
     # Each of n copies counts 1 / n, so that no text has to move to be counted once.
     held = (texts.join(copies, "digest", "left")
             .select((1 / F.coalesce("copies", F.lit(1))).alias("share"), F.explode(F.array_distinct(
                 F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")))
     counts = held.groupBy("term").agg(F.round(F.sum("share")).alias("n_t"))
-    # As p is at least 1 / D, common terms cannot reach the threshold with any entity.
+    # The disclosure is at most q, so common terms cannot reach the threshold with any entity.
     telling = stored(pairs.groupBy("term").agg(F.max("n_te").alias("most")).join(counts, "term").join(F.broadcast(size))
-                     .where((F.col("most") + 1) / (F.col("n_t") + 1) >= F.pow("d", F.lit(threshold - 1)))
+                     .where(F.col("most") / (F.col("n_t") + 1) >= threshold)
                      .select("term", "n_t", "d"), "telling-terms")
     p = F.col("n_e") / F.col("d")
-    q = (F.col("n_te") + p) / (F.col("n_t") + 1)
+    q = F.col("n_te") / (F.col("n_t") + 1)
     return (pairs.join(telling, "term").join(entities, "entity").where("n_e < d")
-            .withColumn("disclosure", F.log(q / p) / F.log(1 / p))
+            .withColumn("disclosure", (q - p) / (1 - p))
             .where(F.col("disclosure") >= threshold).select("entity", "term", "disclosure"))
 
 

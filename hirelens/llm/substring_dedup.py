@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.frames import id_and_text, stored, with_workers
 
-_END = re.compile(r"[.!?。…,;:]+(?=\s)|\n|\Z")
-_WORD = re.compile(r"\w+")
+#: Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_END = re.compile(rf"[.!?…,;:]+(?=\s)|[。！？，、；：｡]+|(?<=[{_UNSPACED}])[^\S\n]|\n|\Z")
+#: Two characters of a script without spaces count as a word.
+_WORD = re.compile(rf"[{_UNSPACED}]{{1,2}}|[^\W{_UNSPACED}]+")
 _UNITS = "array<struct<start:int,end:int,words:int,digest:binary>>"
 
 
@@ -54,9 +57,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
                    .select("doc_id", F.posexplode("units").alias("at", "unit")).select("doc_id", "at", "unit.*"),
                    "text-units")
     place = F.struct("doc_id", "at")
-    first = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first != last").select("digest", "first"))
-    repeats = found.join(first, "digest").where(place != F.col("first")).dropDuplicates(["doc_id", "at"])
+    first = stored(found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"),
+                                               F.count(F.lit(1)).alias("n"))
+                   .where("first != last").select("digest", "first", "n"), "repeated-units")
+    # At most 1,000 digests can have a thousandth of all units each, so these can be sent to every task.
+    hot = F.col("n") * 1000 > found.count()
+    often, seldom = first.where(hot).drop("n"), first.where(~hot).drop("n")
+    rest = found.join(F.broadcast(often.select("digest")), "digest", "left_anti")
+    repeats = (found.join(F.broadcast(often), "digest").unionByName(rest.join(seldom, "digest"))
+               .where(place != F.col("first")).dropDuplicates(["doc_id", "at"]))
     run = F.col("at") - F.row_number().over(Window.partitionBy("doc_id").orderBy("at"))
     return (repeats.withColumn("run", run).groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),

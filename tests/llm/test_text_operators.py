@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import tracemalloc
 
 import numpy as np
@@ -253,3 +254,72 @@ def test_a_threat_counts_whoever_is_named_first():
         assert weight(text) >= 1.5
     assert 0 < weight("i will not kill you") < weight("he said i will kill you") < 1.5
     assert weight("kill the process that hangs") == weight("shoot. you") == weight("") == 0
+
+
+def test_more_languages_than_a_byte_can_number(spark):
+    """Made-up languages of two words each."""
+    words = {f"l{i:03}": f"{WORDS[2 * i]}{i} {WORDS[2 * i + 1]}q " for i in range(140)}
+    docs = spark.createDataFrame([(i, text * 10, lang) for i, (lang, text) in enumerate(words.items())],
+                                 "doc_id long, text string, lang string")
+    got = language_id.identify_languages(docs, language_id.learn_languages(docs))
+    assert {r.doc_id: r.lang_pred for r in got.collect()} == dict(enumerate(words))
+
+
+def test_parts_of_a_benchmark_item_count_only_at_one_place(spark):
+    item = prose(40)
+    words = item.split()
+    first, second = " ".join(words[:20]), " ".join(words[20:])
+    rows = [(1, f"{second} {prose(5000)} {first}"), (2, f"{second} {first}"), (3, f"{prose(50)} {first} {prose(8)} {second}"),
+            (4, f"{first} {prose(300)} {item} {prose(300)} {second}")]
+    got = decontamination.contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                 spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id: r.covered for r in got.collect()} == {3: 1.0, 4: 1.0}
+
+
+@pytest.mark.parametrize("item, names", [
+    ("Поезд выходит утром и потом Мария идёт на станцию а вечером Мария едет домой на поезде.", ("Мария", "Сергей")),
+    ("Το τρένο φεύγει το πρωί και μετά Μαρία πηγαίνει στο σταθμό ενώ το βράδυ Μαρία γυρίζει στο σπίτι.", ("Μαρία", "Ρένα"))])
+def test_names_in_other_scripts_are_placeholders(spark, item, names):
+    docs = spark.createDataFrame([(1, item.replace(*names)), (2, item.replace(names[0], names[1], 1)), (3, item.upper())],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = decontamination.contaminated_documents(docs, items, share=0.95)
+    assert {(r.doc_id, r.changed) for r in got.collect()} == {(1, True)}
+
+
+def test_passages_without_spaces_are_found(spark):
+    """Made-up sentences of random characters."""
+    sentences = lambda n: "".join("".join(RANDOM.choice("天地人日月山水火木金土大小中上下") for _ in range(9)) + "。" for _ in range(n))
+    passage = sentences(12)
+    rows = [(1, sentences(30) + passage + sentences(5)), (2, sentences(10) + passage + sentences(20)), (3, sentences(60))]
+    row, = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert (row.doc_id, row.kept_doc_id, rows[1][1][row.start:row.end]) == (2, 1, passage)
+
+
+def test_a_line_that_most_texts_share_and_rare_repeats(spark):
+    line, rare = " ".join(WORDS[:25]) + ".", " ".join(WORDS[30:55]) + "."
+    rows = [(i, f"{line}\n{prose(32)}.\n{rare if i in (70, 900) else prose(25)}") for i in range(1200)]
+    got = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = {(i, 0, len(line), 0) for i in range(1, 1200)} | {(900, rows[900][1].index(rare) - 1, len(rows[900][1]), 70)}
+    assert {(r.doc_id, r.start, r.end, r.kept_doc_id) for r in got} == want
+
+
+@pytest.mark.parametrize("size", [20, 4000])
+def test_one_text_or_one_copied_passage_is_no_evidence(spark, size):
+    # Made-up addresses.
+    passage = f"{prose(8)} osprey ed@mail.example {prose(20)}"
+    texts = [f"{prose(12)} kestrel{i} jo{i}@mail.example {prose(12)}" for i in range(5)]
+    texts += [f"{prose(9)} falconer al@mail.example {prose(12)}" for _ in range(3)]
+    texts += [f"{prose(30)}. {' '.join(WORDS[:20])} {passage} {prose(9)}" for _ in range(4)]
+    texts += [prose(40) for _ in range(size)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.entity, r.term) for r in pii.disclosing_terms(docs, threshold=0.6 if size < 100 else 0.65).collect()}
+    assert ("al@mail.example", "falconer") in found and not [t for _, t in found if t.startswith(("kestrel", "osprey"))]
+
+
+def test_places_in_a_text_with_very_many_matches(spark):
+    # Made-up addresses.
+    text = " ".join(f"{RANDOM.choice(WORDS)} é{i}@{RANDOM.choice(WORDS)}.example" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans, = docs.select(pii.pattern_spans(F.col("text"))["email"].alias("email")).collect()
+    assert [(s.start, s.end) for s in spans.email] == [m.span() for m in re.finditer(r"[0-9]+@[a-j]+\.example", text)]
