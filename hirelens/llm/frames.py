@@ -69,28 +69,3 @@ def slices(frames, chars: int = 4_000_000):
         edges = [0, *np.flatnonzero(np.diff(part)) + 1, len(frame)] if len(frame) else []
         for a, b in zip(edges, edges[1:]):
             yield frame.iloc[a:b]
-
-
-FILTER_BITS = 1 << 27
-
-
-def bit_filter(df: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of 16 MB, whatever the size of ``df``, with the bit of each value of a long column set.
-
-    ``has_bit`` never misses a value that is there; of others it takes the more for present
-    the fuller the bitmap is.
-    """
-    place = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1
-    rows = (df.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in rows.toLocalIterator():
-        at = (row["bucket"] - 1) * len(row["bits"])
-        bits[at:at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return bits
-
-
-def has_bit(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether each value may be in the bitmap."""
-    place = np.asarray(values, np.int64) & (FILTER_BITS - 1)
-    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
