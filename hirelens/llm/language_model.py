@@ -64,20 +64,25 @@ class CountFilter:
     block_segments: int
     segments: int
 
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """The least count of each n-gram's highest level; 0 for one that was not put in."""
-        found = np.zeros(len(hashes))
-        block = _segment(hashes, self.segments) // np.uint64(self.block_segments)
+    def levels(self, grams: list[np.ndarray]) -> list[np.ndarray]:
+        """The highest level of each n-gram of each array; 0 for one that was not put in.
+
+        Every block is read once, however many arrays there are.
+        """
+        found = [np.zeros(len(hashes), np.uint8) for hashes in grams]
+        places = [(_segment(hashes, self.segments) // np.uint64(self.block_segments)).astype(np.uint32)
+                  for hashes in grams]
         for i, shared in enumerate(self.blocks):
-            own = np.flatnonzero(block == i)
-            if len(own):
-                found[own] = self._counts_in(shared.value, i * self.block_segments, hashes[own])
-                if len(self.blocks) > 1:
-                    _forget(shared)
+            bits = shared.value
+            for hashes, place, levels in zip(grams, places, found):
+                own = np.flatnonzero(place == i)
+                levels[own] = self._levels_in(bits, i * self.block_segments, hashes[own])
+            if len(self.blocks) > 1:
+                _forget(shared)
         return found
 
-    def _counts_in(self, bits: np.ndarray, first: int, hashes: np.ndarray) -> np.ndarray:
-        found, level, left = np.zeros(len(hashes)), 1, np.arange(len(hashes))
+    def _levels_in(self, bits: np.ndarray, first: int, hashes: np.ndarray) -> np.ndarray:
+        found, level, left = np.zeros(len(hashes), np.uint8), 1, np.arange(len(hashes))
         while len(left):
             segment, places = _segment(hashes[left], self.segments) - np.uint64(first), _bits(hashes[left], level)
             at = segment[:, None] * np.uint64(SEGMENT_BITS) + places
@@ -85,7 +90,7 @@ class CountFilter:
             for probe in at.T:
                 hit &= (bits[probe >> np.uint64(3)] >> (probe & np.uint64(7)).astype(np.uint8)) & 1 > 0
             left = left[hit]
-            found[left] = 2.0 ** (level - 1)
+            found[left] = level
             level += 1
         return found
 
@@ -173,7 +178,45 @@ def _blocks(built: DataFrame, segments: int, size: int) -> list[Broadcast]:
     return blocks
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def _counts(levels: np.ndarray) -> np.ndarray:
+    """The least count of each level; 0 for level 0."""
+    return np.where(levels > 0, np.exp2(levels.astype(float) - 1), 0)
+
+
+@dataclass(frozen=True)
+class _Words:
+    """What scoring needs of some texts: each token's place in the model's head, or -1, and the n-grams to look up."""
+
+    doc_id: pd.Series
+    begins: np.ndarray
+    place: np.ndarray
+    rare: np.ndarray
+    pairs: np.ndarray
+
+
+def _read(frame: pd.DataFrame, head: np.ndarray) -> _Words:
+    tokens, begins = _tokens(frame["text"])
+    place = np.searchsorted(head, tokens).astype(np.int32)
+    inside = place < len(head)
+    inside[inside] = head[place[inside]] == tokens[inside]
+    place[~inside] = -1
+    return _Words(frame["doc_id"], begins, place, tokens[~inside], _pairs(tokens, begins))
+
+
+def _batches(parts, tokens: int):
+    """Lists of parts that reach ``tokens`` tokens, and what is left."""
+    batch, size = [], 0
+    for part in parts:
+        batch.append(part)
+        size += len(part.place)
+        if size >= tokens:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def score_texts(docs: DataFrame, model: LanguageModel, tokens_at_once: int = 1 << 23) -> DataFrame:
     """Score each text by the model and by exact counts of single words.
 
     Words are separated by ASCII white space, with A-Z in lower case; one end follows each
@@ -181,32 +224,35 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     training), ``train_tokens``, ``base_score``, the sum of log10((c + 1) / (N + V + 1)) over
     the tokens, and ``score``, the model's log10 probability of the text. Rows that repeat
     an id must repeat its text.
+
+    A task reads each block of the filter once per ``tokens_at_once`` tokens, of which it
+    holds about 20 bytes each meanwhile.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         (model.head, model.head_counts, model.tokens, model.distinct, model.strength))
     counts = model.filter
 
+    def finish(part: _Words, rare_levels: np.ndarray, pair_levels: np.ndarray) -> pd.DataFrame:
+        _, head_counts, total, distinct, strength = shared.value
+        begins, ends, known = part.begins[:-1], part.begins[1:], part.place >= 0
+        exact = np.zeros(len(known))
+        exact[known] = head_counts[part.place[known]]
+        base, single = np.log10(exact + 1), exact
+        single[~known] = _counts(rare_levels)
+        before = np.concatenate([[0.0], single[:-1]])
+        before[begins] = single[ends - 1]
+        pair = np.minimum(_counts(pair_levels), np.minimum(before, single))
+        chance = (pair + strength * (single + 1) / (total + distinct + 1)) / (before + strength)
+        sums = [np.add.reduceat(x, begins) for x in (base, known.astype(int), np.log10(chance))]
+        cuts = np.cumsum(ends - begins - sums[1])[:-1]
+        return pd.DataFrame({"doc_id": part.doc_id, "n_tokens": ends - begins, "known": sums[1], "base": sums[0],
+                             "score": sums[2], "rare": np.split(part.rare.view(np.int64), cuts)})
+
     def score(frames):
-        head, head_counts, total, distinct, strength = shared.value
-        for frame in slices(frames, 8_000_000):
-            tokens, begins = _tokens(frame["text"])
-            place = np.minimum(np.searchsorted(head, tokens), max(len(head) - 1, 0))
-            known = head[place] == tokens if len(head) else np.zeros(len(tokens), bool)
-            exact = np.where(known, head_counts[place] if len(head) else 0, 0)
-            base = np.where(known, np.log10(exact + 1), 0)
-            single = np.where(known, exact, 0).astype(float)
-            rare = tokens[~known]
-            found = counts.counts(np.concatenate([rare, _pairs(tokens, begins)]))
-            single[~known] = found[:len(rare)]
-            before = np.concatenate([[0.0], single[:-1]])
-            before[begins[:-1]] = single[begins[1:] - 1]
-            pair = np.minimum(found[len(rare):], np.minimum(before, single))
-            chance = (pair + strength * (single + 1) / (total + distinct + 1)) / (before + strength)
-            ends = begins[1:]
-            sums = [np.add.reduceat(x, begins[:-1]) for x in (base, known.astype(int), np.log10(chance))]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_tokens": ends - begins[:-1], "known": sums[1],
-                                "base": sums[0], "score": sums[2],
-                                "rare": [tokens[a:b][~known[a:b]].view(np.int64) for a, b in zip(begins, ends)]})
+        parts = (_read(frame, shared.value[0]) for frame in slices(frames, 8_000_000))
+        for batch in _batches(parts, tokens_at_once):
+            levels = counts.levels([grams for part in batch for grams in (part.rare, part.pairs)])
+            yield from map(finish, batch, levels[::2], levels[1::2])
 
     rows = stored(with_workers(id_and_text(docs)).mapInPandas(
         score, "doc_id long, n_tokens long, known long, base double, score double, rare array<long>"), "text-scores")

@@ -117,6 +117,16 @@ def test_similar_documents_equal_brute_force(spark, docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_similar_documents_with_missing_and_repeated_ids(spark):
+    words = [prose(100).split() for _ in range(3)]
+    near = [" ".join([*w[:-1], "other"]) for w in words]
+    rows = [(7, " ".join(words[0])), (None, near[0]), (9, " ".join(words[1])), (9, " ".join(words[2])), (12, near[1]),
+            (11, near[2]), (None, prose(80)), (None, None), (9, " ".join(words[2]))]
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(7, 7), (None, 7), (9, 9), (9, 9), (9, 9), (12, 9), (11, 9), (None, None), (None, None)]
+    assert sorted(map(str, [(r.doc_id, r.component_id) for r in got])) == sorted(map(str, want))
+
+
 def test_repeated_passages_are_found_and_cut(docs):
     found = substring_dedup.repeated_passages(docs.where("doc_id in (12, 13)"))
     row, = found.collect()
@@ -194,8 +204,36 @@ def test_count_filter_grows_with_its_entries(spark):
                                  "doc_id long, text string")
     model = language_model.learn_language_model(seen, head_size=1, most_bits=1 << 19)
     tokens = lambda name: language_model._tokens([" ".join(f"{name}{i}x{j}" for i in range(10) for j in range(2000))])[0][:-1]
-    assert (model.filter.counts(tokens("w")) >= 1).all()
-    assert (model.filter.counts(tokens("unseen")) > 0).mean() < 0.02
+    known, unseen = model.filter.levels([tokens("w"), tokens("unseen")])
+    assert (known >= 1).all()
+    assert (unseen > 0).mean() < 0.02
+
+
+def test_each_block_of_the_count_filter_is_read_once(docs):
+    class Block:
+        """Stands for a broadcast bitmap and counts how often it is read."""
+        reads = 0
+
+        def __init__(self, bits):
+            self.bits = bits
+
+        @property
+        def value(self):
+            self.reads += 1
+            return self.bits
+
+    small = language_model.learn_language_model(docs, head_size=50, bits_per_entry=900, most_bits=1 << 20)
+    whole = language_model.learn_language_model(docs, head_size=50, bits_per_entry=900)
+    assert len(small.filter.blocks) > 2 and len(whole.filter.blocks) == 1
+    blocks = [Block(b.value) for b in small.filter.blocks]
+    grams = [language_model._pairs(*language_model._tokens([t or ""])) for _, t in ROWS]
+    levels = language_model.CountFilter(blocks, small.filter.block_segments, small.filter.segments).levels(grams)
+    assert all((found >= 1).all() for found in levels)
+    assert [b.reads for b in blocks] == [1] * len(blocks)
+    scores = [sorted((str(r.doc_id), r.n_tokens, r.base_score, r.score)
+                     for r in language_model.score_texts(docs, model, size).collect())
+              for model, size in ((small, 1), (small, 1 << 23), (whole, 1 << 23))]
+    assert scores[0] == scores[1] == scores[2]
 
 
 def test_language_model_knows_pairs_seen_once(spark):
@@ -204,7 +242,7 @@ def test_language_model_knows_pairs_seen_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     model = language_model.learn_language_model(docs.where("doc_id = 1"))
     tokens, begins = language_model._tokens([rows[0][1]])
-    assert (model.filter.counts(language_model._pairs(tokens, begins)) >= 1).all()
+    assert (model.filter.levels([language_model._pairs(tokens, begins)])[0] >= 1).all()
     got = {r.doc_id: r.score for r in language_model.score_texts(docs, model).collect()}
     assert got[1] > got[2]
 
@@ -224,7 +262,7 @@ def test_toxicity_grammar_and_learned_stems(spark):
 def test_cleaning_keeps_other_texts_with_the_same_or_no_id(spark, tmp_path):
     item, first, second, third = prose(30), prose(120), prose(120), prose(120)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    near = first.replace(first.split()[60], "changed")
+    near = " ".join([*first.split()[:60], "changed", *first.split()[61:]])
     rows = [(1, first), (None, first), (None, near), (None, second), (None, second), (2, third), (2, prose(90)),
             (2, f"{prose(20)}. {item}"), (None, item), (3, None), (None, "alone")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("more", F.lit(1))
