@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.frames import id_and_text, slices, stored, with_workers
+from hirelens.llm.frames import bit_filter, has_bit, id_and_text, slices, stored, with_workers
 from hirelens.llm.word_hashes import hash_words, mix, sequences
 from hirelens.operators.clusters import connected_labels
 
@@ -52,54 +52,66 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` (the set's size) and
     ``component_id``, the smallest ``doc_id`` that can be reached by links, itself included.
-    Ids may be null or stand on several texts; a component is null only if all its ids are.
-    N-grams and the names of rows are compared by 64-bit hashes.
+    Rows that repeat an id must repeat its text. A row with a null id joins the component of
+    an equal set, but finds no other links; name rows first where ids may be null or stand on
+    several texts. N-grams are compared by 64-bit hashes.
     """
     def summarise(frames):
         for frame in slices(frames, 16_000_000):
             sets = shingle_sets(frame["text"], words)
-            least = [-(-percent * len(s) // 100) for s in sets]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "row": frame["row"], "n": [len(s) for s in sets],
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n": [len(s) for s in sets],
                                 "s1": [int(_signed(s).sum()) for s in sets],
-                                "s2": [int(_signed(mix(s)).sum()) for s in sets],
-                                "head": [_signed(s[:len(s) - m + 1 + m // 13]) for s, m in zip(sets, least)],
-                                "needed": [1 + -(-percent * m // 100) // 13 for m in least]})
-
-    texts = with_workers(id_and_text(docs)).withColumn("row", F.xxhash64("doc_id", "text"))
-    rows = stored(texts.mapInPandas(summarise, "doc_id long, row long, n long, s1 long, s2 long, head array<long>, "
-                                               "needed int"), "shingle-counts")
-    kinds = stored(rows.where("n > 0").groupBy("n", "s1", "s2")
-                   .agg(F.min("row").alias("set_id"), F.min("doc_id").alias("first_id")), "shingle-sets")
-    sets = stored(_candidates(texts, rows, kinds, words), "shingle-candidates")
-    linked = _labels(_links(sets, percent)).join(kinds.select("set_id", "first_id"), "set_id")
-    reached = linked.groupBy("label").agg(F.min("first_id").alias("reached_id"))
-    named = stored(kinds.join(linked.join(reached, "label").select("set_id", "reached_id"), "set_id", "left")
-                   .select("n", "s1", "s2", F.coalesce("reached_id", "first_id").alias("component_id")),
-                   "shingle-components")
+                                "s2": [int(_signed(mix(s)).sum()) for s in sets]})
+
+    texts = with_workers(id_and_text(docs))
+    rows = stored(texts.mapInPandas(summarise, "doc_id long, n long, s1 long, s2 long"), "shingle-counts")
+    kinds = stored(rows.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("set_id")), "shingle-sets")
+    sets = stored(_candidates(texts, kinds, words, percent).dropDuplicates(["set_id"]), "shingle-candidates")
+    links = _links(sets, percent)
+    labels = _labels(links)
+    named = stored(kinds.join(labels, "set_id", "left")
+                   .select("n", "s1", "s2", F.coalesce("label", "set_id").alias("component_id")), "shingle-components")
     return (rows.select("doc_id", "n", "s1", "s2").join(named, ["n", "s1", "s2"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def _candidates(texts: DataFrame, rows: DataFrame, kinds: DataFrame, words: int) -> DataFrame:
+def _candidates(texts: DataFrame, kinds: DataFrame, words: int, percent: int) -> DataFrame:
     """The whole sets (``set_id``, ``grams``) that may be linked with another.
 
     With m = ceil(percent * n / 100), two linked sets share l n-grams among their first
-    n - m + l, for any l. A set looks at l = 1 + m // 13 (its ``head``), and as a partner may
-    be as small as m, it needs 1 + ceil(percent * m / 100) // 13 that others hold there too.
+    n - m + l, for any l. A set looks at l = 1 + m // 13, and as a partner may be as small
+    as m, it needs 1 + ceil(percent * m / 100) // 13 that others hold there too. Bitmaps of
+    fixed size tell which documents stand for a set and which n-grams others hold; their
+    false hits only let more sets pass.
     """
-    heads = (rows.join(kinds.select(F.col("set_id").alias("row")), "row", "left_semi")
-             .select("row", "needed", F.explode("head").alias("gram")))
-    common = heads.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").select("gram")
-    passed = stored(heads.join(common, "gram").groupBy("row", "needed").agg(F.count(F.lit(1)).alias("held"))
-                    .where("held >= needed").select("row").distinct(), "shingle-passed")
+    spark = texts.sparkSession
+    first = spark.sparkContext.broadcast(bit_filter(kinds.where("set_id is not null"), "set_id"))
+
+    def heads(frame: pd.DataFrame):
+        frame = frame[frame["doc_id"].notna()]
+        frame = frame[has_bit(first.value, frame["doc_id"])]
+        for doc_id, grams in zip(frame["doc_id"], shingle_sets(frame["text"], words)):
+            least = -(-percent * len(grams) // 100)
+            if len(grams):
+                yield doc_id, _signed(grams), len(grams) - least + 1 + least // 13, 1 + -(-percent * least // 100) // 13
+
+    def count(frames):
+        for frame in slices(frames, 16_000_000):
+            found = [grams[:size] for _, grams, size, _ in heads(frame)]
+            values, n = np.unique(np.concatenate(found or [np.zeros(0, np.int64)]), return_counts=True)
+            yield pd.DataFrame({"gram": values, "n": n})
+
+    held = texts.mapInPandas(count, "gram long, n int").groupBy("gram").agg(F.sum("n").alias("n"))
+    common = spark.sparkContext.broadcast(bit_filter(held.where("n > 1"), "gram"))
 
     def take(frames):
         for frame in slices(frames, 16_000_000):
-            yield pd.DataFrame({"set_id": frame["row"], "grams": [_signed(s) for s in shingle_sets(frame["text"], words)]})
+            rows = [(doc_id, grams) for doc_id, grams, size, needed in heads(frame)
+                    if has_bit(common.value, grams[:size]).sum() >= needed]
+            yield pd.DataFrame(rows, columns=["set_id", "grams"])
 
-    return (texts.join(passed, "row", "left_semi").select("row", "text")
-            .mapInPandas(take, "set_id long, grams array<long>").dropDuplicates(["set_id"]))
+    return texts.mapInPandas(take, "set_id long, grams array<long>")
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:

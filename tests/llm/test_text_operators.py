@@ -117,16 +117,6 @@ def test_similar_documents_equal_brute_force(spark, docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
-def test_similar_documents_with_missing_and_repeated_ids(spark):
-    words = [prose(100).split() for _ in range(3)]
-    near = [" ".join([*w[:-1], "other"]) for w in words]
-    rows = [(7, " ".join(words[0])), (None, near[0]), (9, " ".join(words[1])), (9, " ".join(words[2])), (12, near[1]),
-            (11, near[2]), (None, prose(80)), (None, None), (9, " ".join(words[2]))]
-    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    want = [(7, 7), (None, 7), (9, 9), (9, 9), (9, 9), (12, 9), (11, 9), (None, None), (None, None)]
-    assert sorted(map(str, [(r.doc_id, r.component_id) for r in got])) == sorted(map(str, want))
-
-
 def test_repeated_passages_are_found_and_cut(docs):
     found = substring_dedup.repeated_passages(docs.where("doc_id in (12, 13)"))
     row, = found.collect()
