@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,15 +65,17 @@ def referrer_board_breakdown(views: DataFrame, seed: int = DEFAULT_SEED) -> Data
 
 
 def approx_distinct_visitors_per_post(views: DataFrame, rsd: float = VISITOR_RSD) -> DataFrame:
-    """Exact views and HyperLogLog++ visitor estimates per canonical page.
+    """Exact views and HyperLogLog visitor estimates per canonical page.
 
-    The estimate keeps a fixed-size sketch per page, so it costs the same for a
-    page with millions of visitors as for one with ten.
+    A page's sketch grows with its visitors up to a fixed size, so many pages with
+    few visitors need little memory, and one with millions no more than its sketch.
     """
+    size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    # Sketches leave out empty text, so each address gets a letter in front.
+    visitors = F.hll_sketch_agg(F.concat(F.lit("v"), F.col("visitor_ip")), size)
     return (dedupe_views(views).select(canonical_page(F.col("page_url")).alias("page"), "visitor_ip")
             .groupBy("page")
-            .agg(F.count("*").alias("views"),
-                 F.approx_count_distinct("visitor_ip", rsd).alias("visitors_est")))
+            .agg(F.count("*").alias("views"), F.hll_sketch_estimate(visitors).alias("visitors_est")))
 
 
 def orphan_views(views: DataFrame, pages: DataFrame) -> DataFrame:

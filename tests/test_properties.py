@@ -204,6 +204,26 @@ def test_visitor_estimates_within_five_percent(spark, data_root):
         assert joined.where(F.abs(F.col("visitors_est") - F.col("n")) > 0.05 * F.col("n")).count() == 0
 
 
+def test_visitor_estimates_of_small_pages_move_few_bytes(spark):
+    from hirelens.operators.views import approx_distinct_visitors_per_post
+    views = spark.range(6000).selectExpr("id view_id", "concat('https://a.example/', id % 2000, '/') page_url",
+                                         "if(id < 2000, '', concat('10.0.0.', id div 4000)) visitor_ip")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan keeps its figures
+    try:
+        est = approx_distinct_visitors_per_post(views)
+        assert {(r.views, r.visitors_est) for r in est.collect()} == {(3, 3)}
+        nodes, moved = [est._jdf.queryExecution().executedPlan()], []
+        while nodes:
+            node = nodes.pop()
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+            if node.metrics().contains("dataSize"):
+                moved.append(node.metrics().apply("dataSize").value())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert 0 < sum(moved) < 6000 * 1000
+
+
 def _rank_ok(values, got, q):
     """``got`` is a value whose rank among ``values`` is within 1% of the target rank."""
     values = sorted(values)
