@@ -49,7 +49,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Each document's token ids, and the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = decode(encode(docs, ranks), ranks)
+    # Stored in between, a task needs one Python worker at a time, not one for each of the two.
+    coded = decode(stored(encode(docs, ranks), "token-ids"), ranks)
     return coded.select("doc_id", coded["decoded"].cast("string").alias("text"), "n_tokens", "token_ids")
 
 

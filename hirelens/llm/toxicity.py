@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.frames import id_and_text, stored, with_workers
+from hirelens.llm.frames import id_and_text, slices, stored, with_workers
 from hirelens.llm.word_hashes import hash_words, sequences
 
 #: Words with a fixed class.
@@ -116,6 +116,24 @@ def _fit_line(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[float,
     return float(beta[0]), float(beta[1])
 
 
+def stems_of(frames):
+    """Each text's vote, and its words with their beginnings.
+
+    Texts with the same smallest hash of three words in a row share a vote. A text's stems
+    take many times its own room, so they are put out for a few texts at a time.
+    """
+    for frame in slices(frames, 500_000):
+        hashes, begins = hash_words(frame["text"])
+        runs = sequences(hashes, 3)
+        keys, found = [], []
+        for i, text in enumerate(frame["text"]):
+            own = runs[begins[i]:max(begins[i], begins[i + 1] - 2)]
+            keys.append(int(own.min() >> np.uint64(1)) if len(own) else -1)
+            words = set(WORDS.findall(text.lower()))
+            found.append(list(words | {w[:n] for w in words for n in STEM_SIZES if len(w) > n}))
+        yield pd.DataFrame({"vote": keys, "toxic": frame["toxic"], "stems": found})
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000,
                    min_share: float = 0.015, min_purity: float = 0.9) -> ToxicityModel:
     """Learn insult stems and the score's scale from labelled documents.
@@ -132,19 +150,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000
               .distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_size))
     sample = stored(id_and_text(docs).join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
 
-    def stems(frames):
-        for frame in frames:
-            hashes, begins = hash_words(frame["text"])
-            runs = sequences(hashes, 3)
-            keys, found = [], []
-            for i, text in enumerate(frame["text"]):
-                own = runs[begins[i]:max(begins[i], begins[i + 1] - 2)]
-                keys.append(int(own.min() >> np.uint64(1)) if len(own) else -1)
-                words = set(WORDS.findall(text.lower()))
-                found.append(list(words | {w[:n] for w in words for n in STEM_SIZES if len(w) > n}))
-            yield pd.DataFrame({"vote": keys, "toxic": frame["toxic"], "stems": found})
-
-    votes = (with_workers(sample).mapInPandas(stems, "vote long, toxic int, stems array<string>")
+    votes = (with_workers(sample).mapInPandas(stems_of, "vote long, toxic int, stems array<string>")
              .groupBy("vote", "toxic").agg(F.min("stems").alias("stems")))
     votes = stored(votes, "toxicity-votes")
     toxic, clean = votes.agg(F.count_if(F.expr("toxic = 1")), F.count_if(F.expr("toxic = 0"))).first()

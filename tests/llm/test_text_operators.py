@@ -9,6 +9,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,6 +263,20 @@ def test_cleaning_keeps_other_texts_with_the_same_or_no_id(spark, tmp_path):
     assert sorted(map(str, want)) == sorted(str((r.doc_id, r.text)) for r in docs.collect())
 
 
+def test_tokens_need_one_python_worker_a_task(spark, docs):
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    assert tokens._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert dict(tokens.select("doc_id", "text").collect()) == {r.doc_id: r.text or "" for r in docs.collect()}
+
+
+def test_stems_leave_in_frames_of_few_texts():
+    texts = [" ".join(WORDS[i:i + 500]) for i in range(300)]
+    whole = pd.DataFrame({"text": texts, "toxic": [i % 2 for i in range(300)]})
+    found = list(toxicity.stems_of([whole]))
+    assert len(found) > 1 and pd.concat(found)["toxic"].tolist() == whole["toxic"].tolist()
+    assert all(set(text.split()) <= set(stems) for text, stems in zip(texts, pd.concat(found)["stems"]))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels, items = (spark.createDataFrame([], s) for s in ("doc_id long, toxic int", "item_id long, text string"))
