@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,13 @@ def slices(frames, chars: int = 4_000_000):
             yield frame.iloc[a:b]
 
 
+def batch_slices(batch: pa.RecordBatch, column: str = "text", size: int = 1_000_000) -> list[pa.RecordBatch]:
+    """Cut a record batch, without a copy, into batches with about ``size`` bytes in a column, or one row."""
+    part = np.cumsum(pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    return [batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if a < b]
+
+
 FILTER_BITS = 1 << 27
 
 

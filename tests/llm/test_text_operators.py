@@ -10,6 +10,7 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,18 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs):
     assert sorted((str(r.doc_id), tuple(np.frombuffer(r.token_ids, "<u4").tolist()), bytes(r.decoded)) for r in got) == want
 
 
+def test_words_are_cut_without_python_strings_where_no_token_crosses():
+    encode = byte_bpe._encoder(byte_bpe.read_ranks(ranks()))
+    signs = [" ", " ", "  ", "\n", "\x1c", "\u00a0", "\u3000", "\u2014", "a", "'s", "7", "!", "é", "漢", ""]
+    texts = ["".join(RANDOM.choices(signs, k=9)) for _ in range(2000)] + ["two  words", " ", ""]
+    words, begins = byte_bpe.split_words(pa.array(["left out", *texts])[1:])
+    for text, a, b in zip(texts, begins, begins[1:]):
+        own = [word.decode() for word in words[a:b].to_pylist()]
+        assert "".join(own) == text
+        assert [i for word in own for i in encode(word)] == encode(text)
+    assert words[begins[-4]:begins[-3]].to_pylist() == [b"two ", b" words"]
+
+
 def test_token_counts_of_texts_and_of_every_prefix(docs):
     from tokenizers import Tokenizer
 
