@@ -13,11 +13,11 @@ Every filter is a bound that no linked pair can miss.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.frames import bit_filter, has_bit, id_and_text, slices, stored, with_workers
+from hirelens.llm.frames import batch_slices, bit_filter, has_bit, id_and_text, stored, with_workers
 from hirelens.llm.word_hashes import hash_words, mix, sequences
 from hirelens.operators.clusters import connected_labels
 
@@ -39,6 +39,11 @@ def _signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def _parts(batches):
+    """Few texts at a time, as their n-grams take many times their own room."""
+    return (part for batch in batches for part in batch_slices(batch))
+
+
 def _alike(percent: int):
     """SQL: whether 100 * shared >= percent * union of two sets."""
     return F.expr(f"100 * shared >= {percent} * (a_size + b_size - shared)")
@@ -56,15 +61,14 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     an equal set, but finds no other links; name rows first where ids may be null or stand on
     several texts. N-grams are compared by 64-bit hashes.
     """
-    def summarise(frames):
-        for frame in slices(frames, 16_000_000):
-            sets = shingle_sets(frame["text"], words)
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "n": [len(s) for s in sets],
-                                "s1": [int(_signed(s).sum()) for s in sets],
-                                "s2": [int(_signed(mix(s)).sum()) for s in sets]})
+    def summarise(batches):
+        for part in _parts(batches):
+            sets = shingle_sets(part["text"].to_pylist(), words)
+            sums = ([len(s) for s in sets], [int(_signed(s).sum()) for s in sets], [int(_signed(mix(s)).sum()) for s in sets])
+            yield pa.record_batch([part["doc_id"], *map(pa.array, sums)], ["doc_id", "n", "s1", "s2"])
 
     texts = with_workers(id_and_text(docs))
-    rows = stored(texts.mapInPandas(summarise, "doc_id long, n long, s1 long, s2 long"), "shingle-counts")
+    rows = stored(texts.mapInArrow(summarise, "doc_id long, n long, s1 long, s2 long"), "shingle-counts")
     kinds = stored(rows.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("set_id")), "shingle-sets")
     sets = stored(_candidates(texts, kinds, words, percent).dropDuplicates(["set_id"]), "shingle-candidates")
     links = _links(sets, percent)
@@ -88,30 +92,31 @@ def _candidates(texts: DataFrame, kinds: DataFrame, words: int, percent: int) ->
     spark = texts.sparkSession
     first = spark.sparkContext.broadcast(bit_filter(kinds.where("set_id is not null"), "set_id"))
 
-    def heads(frame: pd.DataFrame):
-        frame = frame[frame["doc_id"].notna()]
-        frame = frame[has_bit(first.value, frame["doc_id"])]
-        for doc_id, grams in zip(frame["doc_id"], shingle_sets(frame["text"], words)):
+    def heads(part: pa.RecordBatch):
+        part = part.filter(part["doc_id"].is_valid())
+        part = part.filter(pa.array(has_bit(first.value, part["doc_id"].to_numpy())))
+        for doc_id, grams in zip(part["doc_id"].to_pylist(), shingle_sets(part["text"].to_pylist(), words)):
             least = -(-percent * len(grams) // 100)
             if len(grams):
                 yield doc_id, _signed(grams), len(grams) - least + 1 + least // 13, 1 + -(-percent * least // 100) // 13
 
-    def count(frames):
-        for frame in slices(frames, 16_000_000):
-            found = [grams[:size] for _, grams, size, _ in heads(frame)]
+    def count(batches):
+        for part in _parts(batches):
+            found = [grams[:size] for _, grams, size, _ in heads(part)]
             values, n = np.unique(np.concatenate(found or [np.zeros(0, np.int64)]), return_counts=True)
-            yield pd.DataFrame({"gram": values, "n": n})
+            yield pa.record_batch([pa.array(values), pa.array(n, pa.int64())], ["gram", "n"])
 
-    held = texts.mapInPandas(count, "gram long, n int").groupBy("gram").agg(F.sum("n").alias("n"))
+    held = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     common = spark.sparkContext.broadcast(bit_filter(held.where("n > 1"), "gram"))
 
-    def take(frames):
-        for frame in slices(frames, 16_000_000):
-            rows = [(doc_id, grams) for doc_id, grams, size, needed in heads(frame)
+    def take(batches):
+        for part in _parts(batches):
+            rows = [(doc_id, grams) for doc_id, grams, size, needed in heads(part)
                     if has_bit(common.value, grams[:size]).sum() >= needed]
-            yield pd.DataFrame(rows, columns=["set_id", "grams"])
+            yield pa.record_batch([pa.array([doc_id for doc_id, _ in rows], pa.int64()),
+                                   pa.array([grams for _, grams in rows], pa.list_(pa.int64()))], ["set_id", "grams"])
 
-    return texts.mapInPandas(take, "set_id long, grams array<long>")
+    return texts.mapInArrow(take, "set_id long, grams array<long>")
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:

@@ -109,6 +109,14 @@ def test_prefixes_of_a_long_word_are_counted_in_bounded_memory():
     assert len(counts) > 20_000 and peak < 50_000_000
 
 
+def test_word_sequences_are_made_for_few_texts_at_a_time():
+    texts = [prose(20_000) for _ in range(4)] * 10 + ["", "short"]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    parts = list(ngram_join._parts([batch, batch[:0]]))
+    assert [i for part in parts for i in part["doc_id"].to_pylist()] == list(range(len(texts)))
+    assert max(sum(map(len, part["text"].to_pylist())) for part in parts) < 1_000_000 + len(max(texts, key=len))
+
+
 def test_similar_documents_equal_brute_force(spark, docs):
     copies = []
     for i in range(40):
