@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.frames import batch_slices, id_and_text, with_workers
+from hirelens.llm.frames import batch_slices, id_and_text, released, with_workers
 
 #: The split pattern that belongs to the rank files; its matches are encoded one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -150,13 +150,18 @@ def _ids_of(distinct: pa.Array, coded: dict[int, tuple[int, pa.Buffer]], parts:
 
 def _put_together(rows: pa.RecordBatch, coded: dict[int, tuple[int, pa.Buffer]], parts: int, encoder):
     """The ids of each text from those of its words, by position."""
-    slices = batch_slices(rows)
-    split = [split_words(part["text"]) for part in slices]
-    places = pa.chunked_array([words for words, _ in split if len(words)], pa.binary()).dictionary_encode()
-    ids = _ids_of(places.chunk(0).dictionary, coded, parts, encoder) if len(places) else pa.array([], pa.binary())
-    chunks = iter(places.chunks)
-    for part, (words, texts) in zip(slices, split):
-        data, ends = _content(ids.take(next(chunks).indices) if len(words) else ids[:0])
+    slices, split = batch_slices(rows), []
+    for part in slices:
+        words, texts = split_words(part["text"])
+        words = words.dictionary_encode()
+        # Places in the few distinct words of a slice mostly fit into two bytes.
+        places = words.indices.to_numpy().astype(np.min_scalar_type(len(words.dictionary)))
+        split.append((words.dictionary, places, texts))
+    distinct = pa.chunked_array([words for words, _, _ in split if len(words)], pa.binary()).dictionary_encode()
+    ids = _ids_of(distinct.chunk(0).dictionary, coded, parts, encoder) if len(distinct) else pa.array([], pa.binary())
+    chunks = iter(distinct.chunks)
+    for part, (words, places, texts) in zip(slices, split):
+        data, ends = _content(ids.take(next(chunks).indices.take(pa.array(places))) if len(words) else ids[:0])
         yield pa.record_batch([part["doc_id"], pa.array(np.diff(ends[texts]).astype(np.int64) // 4), _binary(data, ends[texts])],
                               ["doc_id", "n_tokens", "token_ids"])
 
@@ -173,16 +178,17 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = with_workers(id_and_text(docs))
 
+    @released
     def words_of(batches):
         for number, frame in _frames(batches):
-            split = [split_words(part["text"])[0] for part in batch_slices(frame)]
-            words = pa.chunked_array(split).unique()
+            words = pa.chunked_array([split_words(part["text"])[0].unique() for part in batch_slices(frame)]).unique()
             order, begins = _by_part(words, parts)
             words = words.take(pa.array(order))
             own = [(part, _pack(word=words.slice(a, b - a))) for part, (a, b) in enumerate(zip(begins, begins[1:])) if a < b]
             yield pa.record_batch([pa.array([part for part, _ in own], pa.int32()), pa.array([number] * len(own), pa.int64()),
                                    pa.array([words for _, words in own], pa.binary())], ["part", "frame", "data"])
 
+    @released
     def encode_words(batches):
         encoder = functools.cache(_word_encoder(table.value))
         for batch in batches:
@@ -192,10 +198,12 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
                 yield pa.record_batch([pa.array([frame]), pa.array([part], pa.int32()), pa.array([_stamp(words)], pa.int64()),
                                        pa.array([coded])], ["frame", "part", "stamp", "data"])
 
+    @released
     def packed(batches):
         for number, frame in _frames(batches):
             yield pa.record_batch([pa.array([number]), pa.array([_pack(doc_id=frame["doc_id"], text=frame["text"])])], ["frame", "data"])
 
+    @released
     def assemble(batches):
         coded, own_frame = {}, None
         for batch in batches:
@@ -224,6 +232,7 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """
     table = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
+    @released
     def join(batches):
         tokens = pa.array(table.value, pa.binary())
         for whole in batches:

@@ -15,12 +15,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.frames import id_and_text, slices, with_workers
-from hirelens.llm.word_hashes import WHITE, buffer, hash_words, pieces, sequences, span_hashes, word_spans
+from hirelens.llm.frames import batch_slices, id_and_text, released, with_workers
+from hirelens.llm.word_hashes import HASHED, WHITE, buffer, hash_words, pieces, sequences, span_hashes, word_spans
 
 #: Units of measure that count as such after a number.
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles g kg mg lb lbs pound pounds ounce ounces ton tons "
@@ -55,6 +55,9 @@ def _lower(piece: bytes, wide: np.ndarray) -> np.ndarray:
     return codes
 
 
+FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("covered", pa.float64()), ("changed", pa.bool_())])
+
+
 @dataclass
 class Template:
     """Template words of many texts: their hashes, the hashes of what stood there, and where texts begin."""
@@ -69,21 +72,25 @@ def templates(texts) -> Template:
     data, offsets = buffer(texts)
     unit_hashes = hash_words([" ".join(UNITS)])[0]
     words, values, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for at, piece in pieces(data):
+    # Whether the last word of the piece before is a number, and whether a sentence ended after it.
+    numbered, ended = False, True
+    for at, piece in pieces(data, HASHED):
         codes = np.frombuffer(piece, np.uint8)
         starts, ends = word_spans(codes, _BREAK)
         if not len(starts):
+            ended = ended or bool(_STOP[codes].any())
             continue
         wide = _wide_capitals(codes)
         own = span_hashes(_lower(piece, wide), starts, ends)
         digits, stops = (np.concatenate([[0], np.cumsum(t[codes])]) for t in (_DIGIT, _STOP))
         number = digits[ends] > digits[starts]
-        opens = np.ones(len(starts), bool)
+        opens = np.full(len(starts), ended or stops[starts[0]] > 0)
         opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
         upper = (_UPPER[codes] | wide).astype(int)
         big = np.add.reduceat(upper, starts)
         upper = (upper[starts] + upper[np.minimum(starts + 1, len(codes) - 1)] > 0) & (big == 1) & (ends - starts > 2)
-        after_number = np.concatenate([[False], number[:-1]])
+        after_number = np.concatenate([[numbered], number[:-1]])
+        numbered, ended = bool(number[-1]), bool(stops[-1] > stops[ends[-1]])
         template = np.where(number, NUMBER, np.where(after_number & np.isin(own, unit_hashes), UNIT,
                                                      np.where(upper & ~opens, NAME, own)))
         words.append(template)
@@ -188,21 +195,23 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     blocks = max(1, math.ceil(total / block_bytes))
     texts, result = with_workers(id_and_text(docs)), None
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
-        table = docs.sparkSession.sparkContext.broadcast((part["item_id"].tolist(), part["text"].tolist()))
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        table = docs.sparkSession.sparkContext.broadcast((part["item_id"].to_pylist(), part["text"].to_pylist()))
 
-        def search(frames, table=table):
+        @released
+        def search(batches, table=table):
             ids, words = table.value
             known = Windows(window, ids, templates(words))
-            for frame in slices(frames):
-                own, rows = templates(frame["text"]), []
+            for part in (part for batch in batches for part in batch_slices(batch)):
+                own, rows = templates(part["text"].to_pylist()), []
                 for (k, item), shared in known.matches(own).items():
                     judged = (known.judge(own, item, cover) for cover in known.places(item, shared))
                     covered, changed = max(judged, key=lambda found: (found[0], not found[1]))
                     if covered >= share:
-                        rows.append((frame["doc_id"].iloc[k], ids[item], covered, changed))
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "covered", "changed"])
+                        rows.append({"doc_id": part["doc_id"][k].as_py(), "item_id": ids[item],
+                                     "covered": float(covered), "changed": changed})
+                yield pa.RecordBatch.from_pylist(rows, FOUND)
 
-        found = texts.mapInPandas(search, "doc_id long, item_id long, covered double, changed boolean")
+        found = texts.mapInArrow(search, "doc_id long, item_id long, covered double, changed boolean")
         result = found if result is None else result.unionByName(found)
     return result

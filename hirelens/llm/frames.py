@@ -80,6 +80,18 @@ def batch_slices(batch: pa.RecordBatch, column: str = "text", size: int = 1_000_
     return [batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if a < b]
 
 
+def released(work):
+    """``work`` on record batches; at its end, unused memory that Arrow keeps goes back to the system.
+
+    Spark keeps idle Python workers for later tasks, which would hold it all that time.
+    """
+    def run(batches):
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 FILTER_BITS = 1 << 27
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.frames import batch_slices, bit_filter, has_bit, id_and_text, stored, with_workers
+from hirelens.llm.frames import batch_slices, bit_filter, has_bit, id_and_text, released, stored, with_workers
 from hirelens.llm.word_hashes import hash_words, mix, sequences
 from hirelens.operators.clusters import connected_labels
 
@@ -61,6 +61,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     an equal set, but finds no other links; name rows first where ids may be null or stand on
     several texts. N-grams are compared by 64-bit hashes.
     """
+    @released
     def summarise(batches):
         for part in _parts(batches):
             sets = shingle_sets(part["text"].to_pylist(), words)
@@ -100,6 +101,7 @@ def _candidates(texts: DataFrame, kinds: DataFrame, words: int, percent: int) ->
             if len(grams):
                 yield doc_id, _signed(grams), len(grams) - least + 1 + least // 13, 1 + -(-percent * least // 100) // 13
 
+    @released
     def count(batches):
         for part in _parts(batches):
             found = [grams[:size] for _, grams, size, _ in heads(part)]
@@ -109,6 +111,7 @@ def _candidates(texts: DataFrame, kinds: DataFrame, words: int, percent: int) ->
     held = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     common = spark.sparkContext.broadcast(bit_filter(held.where("n > 1"), "gram"))
 
+    @released
     def take(batches):
         for part in _parts(batches):
             rows = [(doc_id, grams) for doc_id, grams, size, needed in heads(part)

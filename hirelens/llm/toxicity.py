@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.frames import id_and_text, slices, stored, with_workers
+from hirelens.llm.frames import batch_slices, id_and_text, slices, stored, with_workers
 from hirelens.llm.word_hashes import hash_words, sequences
 
 #: Words with a fixed class.
@@ -168,9 +169,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000
 
 def toxic_weight(model: ToxicityModel):
     """A column function: the grammar's weight of a text, 0 for null."""
-    @F.pandas_udf("double")
-    def weigh(texts: pd.Series) -> pd.Series:
-        return texts.fillna("").map(model.weight).astype(float)
+    @F.arrow_udf("double")
+    def weigh(texts: pa.Array) -> pa.Array:
+        parts = batch_slices(pa.record_batch([texts], ["text"]))
+        return pa.array([model.weight(text or "") for part in parts for text in part["text"].to_pylist()], pa.float64())
 
     return weigh
 

@@ -12,6 +12,8 @@ import re
 import numpy as np
 
 PIECE = 1 << 21
+#: Bytes hashed at a time; each takes about 40 bytes of memory meanwhile.
+HASHED = 1 << 18
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _GAP = re.compile(rb"[ \t-\r]")
@@ -24,7 +26,7 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers["up"]) < size:
         for name, base in (("up", _BASE), ("down", _INVERSE)):
-            steps = np.full(max(size, PIECE + 4096), base, np.uint64)
+            steps = np.full(max(size, HASHED + 4096), base, np.uint64)
             steps[0] = 1
             _powers[name] = np.cumprod(steps, dtype=np.uint64)
     return _powers["up"], _powers["down"]
@@ -48,11 +50,11 @@ def buffer(texts) -> tuple[bytes, np.ndarray]:
     return b"\n".join(parts), begins
 
 
-def pieces(data: bytes):
-    """Yield (offset, bytes) for pieces of about ``PIECE`` bytes, cut at white space."""
+def pieces(data: bytes, size: int = PIECE):
+    """Yield (offset, bytes) for pieces of about ``size`` bytes, cut at white space."""
     at = 0
     while at < len(data):
-        gap = _GAP.search(data, at + PIECE) if at + PIECE < len(data) else None
+        gap = _GAP.search(data, at + size) if at + size < len(data) else None
         end = gap.end() if gap else len(data)
         yield at, data[at:end]
         at = end
@@ -81,7 +83,7 @@ def hash_words(texts) -> tuple[np.ndarray, np.ndarray]:
     """
     data, offsets = buffer(texts)
     hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for at, piece in pieces(data.lower()):
+    for at, piece in pieces(data.lower(), HASHED):
         codes = np.frombuffer(piece, np.uint8)
         starts, ends = word_spans(codes)
         hashes.append(span_hashes(codes, starts, ends))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hirelens.llm import byte_bpe, decontamination, exact_dedup, frames, language_id, language_model, ngram_join, pii
-from hirelens.llm import substring_dedup, token_counts, toxicity
+from hirelens.llm import substring_dedup, token_counts, toxicity, word_hashes
 
 RANDOM = random.Random(7)
 WORDS = ["".join(RANDOM.choice("abcdefghij") for _ in range(RANDOM.randint(2, 8))) for _ in range(900)]
@@ -117,6 +117,20 @@ def test_word_sequences_are_made_for_few_texts_at_a_time():
     assert max(sum(map(len, part["text"].to_pylist())) for part in parts) < 1_000_000 + len(max(texts, key=len))
 
 
+def test_words_are_hashed_in_little_memory_whatever_the_cuts(monkeypatch):
+    text = " ".join(f"{w} {i} km, then Anna {w}." for i, w in enumerate(WORDS * 40))
+    found, peaks = [], []
+    for size in (word_hashes.HASHED, 1 << 12):
+        for module in (word_hashes, decontamination):
+            monkeypatch.setattr(module, "HASHED", size)
+        tracemalloc.start()
+        words, template = word_hashes.hash_words([text])[0], decontamination.templates([text])
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        found.append((words.tolist(), template.words.tolist(), template.values.tolist()))
+    assert found[0] == found[1] and len(text) > 900_000 and peaks[0] < 40_000_000
+
+
 def test_similar_documents_equal_brute_force(spark, docs):
     copies = []
     for i in range(40):
